@@ -56,8 +56,13 @@ def health_states(
     order: tuple[str, ...] = ("ts", "probe_id"),
     rules: dict[str, HealthRule] | None = None,
     default: HealthRule = DEFAULT_RULE,
+    seed: str | None = None,
 ) -> DataFrame:
-    """Add ``passed``, ``pos`` (probe number per target) and ``state``."""
+    """Add ``passed``, ``pos`` (probe number per target) and ``state``.
+
+    ``seed`` names a column holding a known state for a row (the last probe
+    of an earlier run); it overrides what the row's own window gives.
+    """
     rules = PRESETS if rules is None else rules
     group = F.col(keys[0])
     df = probes.withColumn(
@@ -74,6 +79,8 @@ def health_states(
         F.when(F.col("passed") & (pass_run >= rule_column(rules, group, "healthy", default)), F.lit("healthy"))
         .when(F.col("failed") & (fail_run >= rule_column(rules, group, "unhealthy", default)), F.lit("unhealthy"))
     )
+    if seed is not None:
+        trigger = F.coalesce(F.col(seed), trigger)
     triggered = pos.withColumn("trigger", trigger)
     states = last_value_before(triggered, keys, order, "trigger", _chunk(F.col("ts")), out="state", inclusive=True)
     return states.withColumn("state", F.coalesce("state", F.lit("initial"))).drop(

@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbusql.sources import fs
+
 
 def cutoff_of(as_of: datetime, days: int) -> datetime:
     """Rows at or after the cutoff are kept; ``as_of`` is explicit, never the clock."""
@@ -19,12 +21,6 @@ def apply_retention(df: DataFrame, ts: str, day: str, as_of: datetime, days: int
     return df.filter((F.col(day) >= F.lit(cutoff.date())) & (F.col(ts) >= F.lit(cutoff)))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def expire_partitions(
     spark: SparkSession, table_path: str, day_col: str, ts: str, as_of: datetime, days: int, schema
 ) -> list[date]:
@@ -35,14 +31,12 @@ def expire_partitions(
     partition overwrite touches only that folder). Returns the dropped days.
     """
     cutoff = cutoff_of(as_of, days)
-    root, fs = _hadoop_path(spark, table_path)
     dropped = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{day_col}="):
+    for name in fs.child_dirs(spark, table_path):
+        if name.startswith(f"{day_col}="):
             value = date.fromisoformat(name.split("=", 1)[1])
             if value < cutoff.date():
-                fs.delete(status.getPath(), True)
+                fs.delete(spark, f"{table_path.rstrip('/')}/{name}")
                 dropped.append(value)
     if cutoff.time() != datetime.min.time():
         boundary = spark.read.schema(schema).parquet(table_path).filter(F.col(day_col) == F.lit(cutoff.date()))

@@ -122,9 +122,10 @@ def etl_schema() -> StructType:
     return StructType([StructField(m.target, types[m.target_type]) for m in ORG_MAPPINGS])
 
 
-def read_etl_output(spark: SparkSession, target: str) -> DataFrame:
+def read_etl_output(spark: SparkSession, target: str, recursive: bool = False) -> DataFrame:
     """Read mapped organizations written as CSV, with output column names."""
-    return catalog.with_underscored_names(read_csv(spark, target, etl_schema()))
+    opts = {"recursiveFileLookup": "true"} if recursive else {}
+    return catalog.with_underscored_names(read_csv(spark, target, etl_schema(), **opts))
 
 
 def org_feed_etl(spark: SparkSession, root: str) -> DataFrame:
