@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbusql.functions.text import NUMBER_TEXT
@@ -31,38 +31,42 @@ def plain_decimal_text(value: Column) -> Column:
     return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def with_body_checks(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``body_error`` (first failing body check, or null) and the typed
+    ``body_name``, ``body_price`` and ``body_category``.
 
-
-def parsed_body(body: Column) -> dict[str, Column]:
-    """Validated parts of a JSON item body: each field's variant type and value."""
-    v = F.try_parse_json(body)
-    out = {"is_object": F.coalesce(_variant_type(v).startswith("OBJECT"), F.lit(False))}
+    Each step is its own projection over the previous step's columns, so
+    the JSON text is parsed once per row rather than once per use.
+    """
+    staged = df.withColumn("__v", F.try_parse_json(F.col(body)))
+    fields = []
     for name in ("name", "price", "category"):
-        fv = F.try_variant_get(v, f"$.{name}", "variant")
-        out[f"{name}_type"] = _variant_type(fv)
-        out[f"{name}_text"] = F.try_variant_get(fv, "$", "string")
-    return out
-
-
-def body_error(body: Column) -> tuple[Column, dict[str, Column]]:
-    """The first failing body check (or null) and the typed fields."""
-    p = parsed_body(body)
-    ptype = p["price_type"]
-    numeric = ptype.isin(*NUMERIC_VARIANTS) | ptype.startswith("DECIMAL")
-    price_text = F.when(numeric, p["price_text"]).when(
-        (ptype == "STRING") & p["price_text"].rlike(NUMBER_TEXT), p["price_text"]
+        staged = staged.withColumn(f"__{name}", F.try_variant_get(F.col("__v"), f"$.{name}", "variant"))
+        fields.append(name)
+    staged = staged.select(
+        "*",
+        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__is_object"),
+        *[F.schema_of_variant(f"__{n}").alias(f"__{n}_type") for n in fields],
+        *[F.try_variant_get(F.col(f"__{n}"), "$", "string").alias(f"__{n}_text") for n in fields],
     )
-    price = exact_decimal(price_text)
-    missing = p["name_type"].isNull() | p["price_type"].isNull() | p["category_type"].isNull()
+    ptype = F.col("__price_type")
+    numeric = ptype.isin(*NUMERIC_VARIANTS) | ptype.startswith("DECIMAL")
+    text = F.col("__price_text")
+    staged = staged.withColumn(
+        "__price_number", F.when(numeric, text).when((ptype == "STRING") & text.rlike(NUMBER_TEXT), text)
+    ).withColumn("body_price", exact_decimal(F.col("__price_number")))
+    missing = F.col("__name_type").isNull() | ptype.isNull() | F.col("__category_type").isNull()
     error = (
-        F.when(body.isNull() | ~p["is_object"], F.lit("bad_json"))
+        F.when(F.col(body).isNull() | ~F.col("__is_object"), F.lit("bad_json"))
         .when(missing, F.lit("missing_field"))
-        .when(price.isNull(), F.lit("bad_number"))
-        .when((p["name_type"] != "STRING") | (p["category_type"] != "STRING"), F.lit("bad_type"))
+        .when(F.col("body_price").isNull(), F.lit("bad_number"))
+        .when((F.col("__name_type") != "STRING") | (F.col("__category_type") != "STRING"), F.lit("bad_type"))
     )
-    return error, {"name": p["name_text"], "price": price, "category": p["category_text"]}
+    out = staged.select(
+        *df.columns, "body_price", error.alias("body_error"),
+        F.col("__name_text").alias("body_name"), F.col("__category_text").alias("body_category"),
+    )
+    return out
 
 
 def item_json(id_: Column, name: Column, price: Column, category: Column) -> Column:

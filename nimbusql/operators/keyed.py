@@ -25,7 +25,7 @@ from nimbusql.functions.items import (
     NOT_FOUND,
     PRICE_TYPE,
     PUT_DONE,
-    body_error,
+    with_body_checks,
     item_json,
     message_json,
 )
@@ -37,8 +37,12 @@ DEFAULT_CHUNK = 1 << 20
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq``; redelivered copies are identical rows."""
-    return requests.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Redelivered copies are identical rows, so a whole-row ``distinct`` (a
+    hash aggregate, deduplicated map-side before the shuffle) is enough.
+    """
+    return requests.distinct()
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
@@ -50,22 +54,23 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     text, or not exact as decimal(18,4)) and ``bad_type``. ``kind`` is
     ``put``, ``get``, ``delete`` or null for rejected requests.
     """
-    body_err, fields = body_error(F.col("body"))
+    checked = with_body_checks(requests.select(*requests.columns))
     method = F.col("method")
     error = (
         F.when(F.col("item_id").isNull() | (F.col("item_id") == ""), F.lit("missing_id"))
         .when(method.isNull() | ~method.isin(*METHODS), F.lit("bad_method"))
-        .when(method == "POST", body_err)
+        .when(method == "POST", F.col("body_error"))
     )
-    kind = F.when(error.isNull(), F.when(method == "POST", "put").when(method == "GET", "get").otherwise("delete"))
-    is_put = method == "POST"
-    return requests.select(
+    staged = checked.withColumn("error", error)
+    kind = F.when(F.col("error").isNull(), F.when(method == "POST", "put").when(method == "GET", "get").otherwise("delete"))
+    is_put = kind == "put"
+    return staged.select(
         *requests.columns,
-        error.alias("error"),
+        "error",
         kind.alias("kind"),
-        F.when(is_put, fields["name"]).alias("name"),
-        F.when(is_put, fields["price"]).cast(PRICE_TYPE).alias("price"),
-        F.when(is_put, fields["category"]).alias("category"),
+        F.when(is_put, F.col("body_name")).alias("name"),
+        F.when(is_put, F.col("body_price")).cast(PRICE_TYPE).alias("price"),
+        F.when(is_put, F.col("body_category")).alias("category"),
     )
 
 
@@ -178,10 +183,12 @@ def apply_requests(
     valid = reqs.filter(F.col("kind").isNotNull())
     stored_cols = [F.col("id").alias("item_id"), "name", "price", "category"]
     touched = table.join(valid.select(F.col("item_id").alias("id")), "id", "left_semi").select(*stored_cols)
-    events = valid.select("seq", *[c for c in order if c != "seq"], "item_id", "kind", "name", "price", "category")
+    passthrough = [c for c in ("method", "received_at") if c not in order]
+    events = valid.select("seq", *[c for c in order if c != "seq"], *passthrough, "item_id", "kind", "name", "price", "category")
     stored_rows = touched.select(
         F.lit(-1).cast("bigint").alias("seq"),
         *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in order if c != "seq"],
+        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in passthrough],
         "item_id", F.lit("stored").alias("kind"), "name", "price", "category",
     )
     history = events.unionByName(stored_rows).withColumn("change", _change(F.col("kind")))
@@ -202,10 +209,11 @@ def apply_requests(
         .when(kind == "delete", F.when(present, message_json("message", DELETED)).otherwise(message_json("message", NOT_FOUND)))
         .otherwise(message_json("message", NOT_FOUND))
     )
-    answered = scanned.select("seq", status.alias("status"), body.alias("body"))
-    rejected = reqs.filter(F.col("error").isNotNull()).select("seq", F.lit(500).alias("status"), message_json("error", F.col("error")).alias("body"))
-    meta = reqs.select("seq", "method", "item_id", "received_at")
-    responses = meta.join(answered.unionByName(rejected), "seq")
+    answered = scanned.select("seq", "method", "item_id", "received_at", status.alias("status"), body.alias("body"))
+    rejected = reqs.filter(F.col("error").isNotNull()).select(
+        "seq", "method", "item_id", "received_at", F.lit(500).alias("status"), message_json("error", F.col("error")).alias("body")
+    )
+    responses = answered.unionByName(rejected)
     changes = valid.filter(kind.isin("put", "delete")).select("seq", *[c for c in order if c != "seq"], "item_id", "kind", "name", "price", "category")
     final = _final_table(table, changes, order_cols)
     return Replay(responses, final, changes)

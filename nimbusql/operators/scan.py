@@ -61,7 +61,9 @@ def min_after(df: DataFrame, order: str, value: str, bucket_size: int, out: str
     per_bucket = staged.groupBy("__bucket").agg(F.min(value).alias("__bucket_min"))
     suffix_w = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_bucket.select("__bucket", F.min("__bucket_min").over(suffix_w).alias("__suffix"))
-    within_w = Window.partitionBy("__bucket").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    # A descending running frame; a frame reaching "unbounded following"
+    # would be recomputed for every row.
+    within_w = Window.partitionBy("__bucket").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
     with_suffix = staged.join(suffix, "__bucket")
     later = F.min(value).over(within_w)
     return with_suffix.withColumn(
