@@ -27,8 +27,7 @@ def target_health_eval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_changes(spark: SparkSession, root: str) -> DataFrame:
-    states = health_rows(_probes(spark, root))
-    return health.with_previous_state(states, TARGET, ORDER)
+    return health.with_previous_state(health_rows(_probes(spark, root)), TARGET, ORDER)
 
 
 def target_health_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +42,12 @@ def target_unhealthy_episodes(spark: SparkSession, root: str) -> DataFrame:
     Runs begin and end at state changes, so only the (much smaller) table
     of changes is windowed; the probe count comes from probe positions.
     """
-    rows = _with_changes(spark, root)
+    return unhealthy_episodes(_probes(spark, root))
+
+
+def unhealthy_episodes(probe_rows: DataFrame) -> DataFrame:
+    """Maximal runs of unhealthy probes per target from raw probe rows."""
+    rows = health.with_previous_state(health_rows(probe_rows), TARGET, ORDER)
     changes = rows.filter(F.col("state") != F.col("old_state")).select(*TARGET, "ts", "pos", "state")
     totals = rows.groupBy(*TARGET).agg(F.max("pos").alias("last_pos"))
     w = Window.partitionBy(*TARGET).orderBy("pos")
