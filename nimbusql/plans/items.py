@@ -246,3 +246,14 @@ def item_change_history(spark: SparkSession, root: str) -> DataFrame:
         "name", "price", "category",
         F.col("next.kind").alias("ended_by"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the hot key report.
+HOT_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM item_requests WHERE item_id IS NOT NULL AND item_id <> ''),
+c AS (SELECT item_id, count(*) AS requests, count(*) FILTER (WHERE method = 'GET') AS gets,
+             count(*) FILTER (WHERE method = 'POST') AS posts, count(*) FILTER (WHERE method = 'DELETE') AS deletes
+      FROM r GROUP BY item_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, item_id) AS INTEGER) AS rank, item_id, requests, gets, posts, deletes
+FROM c ORDER BY requests DESC, item_id LIMIT 20
+"""

@@ -71,3 +71,13 @@ def log_retention_job(spark: SparkSession, root: str) -> DataFrame:
     expire_partitions(spark, table, "day", "ts", RETENTION_AS_OF, RETENTION_DAYS, logs.schema)
     kept = spark.read.schema(logs.schema).parquet(table)
     return apply_retention(kept, "ts", "day", RETENTION_AS_OF, RETENTION_DAYS)
+
+
+# Reference SQL (DuckDB dialect) for the ingest lag report.
+INGEST_LAG_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM log_events),
+l AS (SELECT log_group, log_stream, (epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS lag FROM e)
+SELECT log_group, log_stream, count(*) AS events, count(*) FILTER (WHERE lag > 3600) AS late,
+       max(lag) AS max_lag_s, avg(lag) AS avg_lag_s
+FROM l GROUP BY ALL
+"""

@@ -125,3 +125,26 @@ def instance_plan_expand(spark: SparkSession, root: str) -> DataFrame:
         F.get("cidrs", F.col("slot")).alias("cidr"),
         F.col("map_public_ip").alias("public"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for jobs whose
+# result plain SQL states directly.
+OWNER_SUMMARY_SQL = """
+SELECT owner, resource_kind, state, count(*) AS resources,
+       count(*) FILTER (WHERE tags IS NULL OR cardinality(tags) = 0) AS untagged,
+       max(created) AS newest
+FROM resources GROUP BY ALL
+"""
+
+TAG_INVENTORY_SQL = """
+SELECT resource_kind, e.key AS tag_key, e.value AS tag_value, count(*) AS resources
+FROM (SELECT resource_kind, unnest(map_entries(tags)) AS e FROM resources WHERE tags IS NOT NULL)
+GROUP BY ALL
+"""
+
+ZONE_ENUMERATE_SQL = """
+SELECT plan_id, CAST(i - 1 AS INTEGER) AS idx, zones[i] AS zone, CAST(len(zones) AS INTEGER) AS zone_count,
+       CASE WHEN map_public_ip THEN 'public-subnet-' ELSE 'private-subnet-' END || CAST(i AS VARCHAR) AS subnet_name,
+       cidrs[i] AS cidr
+FROM (SELECT *, unnest(range(1, len(zones) + 1)) AS i FROM subnet_plans WHERE zones IS NOT NULL)
+"""
