@@ -300,3 +300,23 @@ def org_resent_files(spark: SparkSession, root: str) -> DataFrame:
     repeats = shared.join(sizes, "file_path").filter(F.col("shared") == F.col("distinct_records"))
     first = repeats.groupBy("file_path").agg(F.min_by("original_path", F.struct("original_landed", "original_path")).alias("original_path"))
     return first.join(counts, "file_path").select("file_path", "original_path", F.col("records").cast("bigint"))
+
+
+def org_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fill, distinct values and lengths of every scanned column.
+
+    Columns are unpivoted to (column, value) rows and profiled in one
+    grouped aggregation; the exact distinct count deduplicates map-side.
+    """
+    scanned = org_csv_scan(spark, root)
+    columns = [c for c in scanned.columns if c not in ("file_path", "line_no")]
+    long = scanned.unpivot([], columns, "column_name", "value")
+    value = F.col("value")
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(value.isNull(), 1)).alias("nulls"),
+        F.countDistinct(value).alias("distinct_values"),
+        F.min(F.length(value)).cast("int").alias("min_len"),
+        F.max(F.length(value)).cast("int").alias("max_len"),
+        F.count(F.when(value.rlike(r"^[+-]?[0-9]+$"), 1)).alias("numeric"),
+    )

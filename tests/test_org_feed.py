@@ -93,3 +93,16 @@ def test_etl_equals_mapped_records(spark, data_root):
     etl = org_feed.org_feed_etl(spark, data_root)
     direct = org_feed.mapped_records(spark, data_root).drop("file_path", "line_no", "landed_at")
     assert etl.exceptAll(direct).count() == 0 and direct.exceptAll(etl).count() == 0
+
+
+def test_column_profile_matches_pandas(spark, data_root):
+    scanned = org_feed.org_csv_scan(spark, data_root).toPandas()
+    prof = {r.column_name: r for r in org_feed.org_column_profile(spark, data_root).collect()}
+    for col in ("name", "founded", "ceo_rating"):
+        s = scanned[col]
+        nn = s.dropna()
+        r = prof[col]
+        assert (r.rows, r.nulls, r.distinct_values) == (len(s), int(s.isna().sum()), nn.nunique())
+        assert r.numeric == int(nn.str.fullmatch(r"[+-]?[0-9]+").sum())
+        if len(nn):
+            assert (r.min_len, r.max_len) == (nn.str.len().min(), nn.str.len().max())
