@@ -6,7 +6,8 @@ first, by a short prefix. Two equal passages, however they lie, have a pair of
 cover positions at the same distance from their starts; so only suffixes near
 a cover position that ties with another can share ``length`` bytes. These are
 dealt into buckets by hash and each bucket is sorted on its own. A task holds
-one chunk of text or one bucket.
+one chunk of text or one bucket. Of texts that are equal as a whole, only the
+first deals its suffixes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbusql.llm import text_arrays as ta
@@ -29,6 +30,9 @@ _COVERED = np.isin(np.arange(PERIOD), COVER)
 #: Bytes of text of a chunk, and of text for each bucket of the two sorts.
 CHUNK, COVER_BUCKET, SUFFIX_BUCKET = 4 << 20, 24 << 20, 8 << 20
 
+#: Numbers of replies that don't come from a bucket; each chunk's own is _KNOWN less its number.
+_FIRST, _COPY, _KNOWN = -1, -2, -3
+
 _KEYS = "bucket long, chunk int, keys binary"
 _TIES = "chunk int, bucket long, ties binary"
 
@@ -38,9 +42,13 @@ def _documents(chunk: pa.Table) -> pa.Table:
     return chunk.take(np.argsort(chunk["place"].to_numpy(), kind="stable"))
 
 
+def _slices(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+    return ta.slices(iter(chunk.combine_chunks().to_batches()))
+
+
 def _suffixes(chunk: pa.Table, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of a chunk: hash sums, each byte's position in its text, and whether ``length`` bytes follow there."""
-    for batch in ta.slices(chunk.combine_chunks().to_batches()):
+    for batch in _slices(chunk):
         data, offsets = ta.utf8(batch["text"])
         sizes = np.diff(offsets)
         position = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
@@ -60,18 +68,24 @@ def _cover_keys(chunk: pa.Table, length: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _near_ties(chunk: pa.Table, ties: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each slice, the positions whose suffix may tie over ``length`` bytes."""
-    out, used = [], 0
+def _near_ties(chunk: pa.Table, ties: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each slice, the positions whose suffix may tie over ``length`` bytes; ``copies`` have none."""
+    out, used, row = [], 0, 0
     for _, position, whole in _suffixes(chunk, length):
         cover = np.flatnonzero(_COVERED[position % PERIOD])
-        sums = np.zeros(len(position) + PERIOD + 1, np.int32)
+        sums = np.zeros(len(position) + 1, np.int32)
         sums[cover[ties[used : used + len(cover)]] + 1] = 1
         used += len(cover)
         np.cumsum(sums, out=sums)
         # The passage has room for a cover position up to PERIOD - 1 bytes on.
         reach = np.minimum(np.arange(len(position)) + PERIOD, len(position))
-        out.append(np.flatnonzero(whole & (sums[reach] > sums[: len(position)])))
+        out.append(np.flatnonzero(whole & (sums[reach] > sums[:-1])))
+    for i, batch in enumerate(_slices(chunk)):
+        _, offsets = ta.utf8(batch["text"])
+        mine = copies[row : row + batch.num_rows]
+        row += batch.num_rows
+        if mine.any():
+            out[i] = out[i][~np.repeat(mine, np.diff(offsets))[out[i]]]
     return out
 
 
@@ -120,6 +134,24 @@ def _suffix_keys(chunk: pa.Table, near: list[np.ndarray], length: int) -> np.nda
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
+def _placed(chunks: int) -> list[Column]:
+    place = F.xxhash64("doc_id", "text")
+    return [F.pmod(place, F.lit(chunks)).cast("int").alias("chunk"), place.alias("place")]
+
+
+def _equal_texts(docs: DataFrame, chunks: int) -> DataFrame:
+    """Texts that occur several times: for each chunk, the places of the first of each and of its copies."""
+    keys = docs.select(*_placed(chunks), F.xxhash64("text").alias("x"), F.crc32(F.col("text").cast("binary")).alias("y"))
+    firsts = keys.groupBy("x", "y").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1 and y is not null")
+    kind = F.when(F.col("place") == F.col("first"), _FIRST).otherwise(_COPY).cast("long")
+    return keys.join(firsts, ["x", "y"]).select("chunk", kind.alias("bucket"), F.unhex(F.lpad(F.hex("place"), 16, "0")).alias("ties"))
+
+
+def _places(replies: pa.Table, kinds: tuple[int, ...]) -> np.ndarray:
+    names, places = replies["bucket"].to_pylist(), replies["ties"].to_pylist()
+    return np.frombuffer(b"".join(p for n, p in zip(names, places, strict=True) if n in kinds), ">i8").astype(np.int64)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each text without the bytes that a repeated passage of ``length`` bytes covers.
 
@@ -133,8 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD}")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, covers, suffixes = (max(1, math.ceil(total / size)) for size in (CHUNK, COVER_BUCKET, SUFFIX_BUCKET))
-    place = F.xxhash64("doc_id", "text")
-    rows = docs.select(F.pmod(place, F.lit(chunks)).cast("int").alias("chunk"), place.alias("place"), "doc_id", "text")
+    rows = docs.select(*_placed(chunks), "doc_id", "text")
     by_chunk = rows.groupBy("chunk")
 
     def cover(chunk: pa.Table) -> pa.Table:
@@ -146,36 +177,40 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         keys = _cover_keys(docs_, length)
         ties = np.zeros(len(keys), bool)
         ties[keys > 0] = _answers(keys[keys > 0], replies, covers)
-        # The last sort passes the chunk's own ties on, so that they needn't be found again.
-        own = pa.table({"bucket": pa.array([-1 - number]), "chunk": pa.array([number], pa.int32()), "keys": pa.array([np.packbits(ties).tobytes()], pa.binary())})
-        return pa.concat_tables([own, _deal(np.unique(_suffix_keys(docs_, _near_ties(docs_, ties, length), length)), suffixes, number, np.uint64)])
+        twins, copies = (np.isin(docs_["place"].to_numpy(), _places(replies, kinds)) for kinds in ((_FIRST, _COPY), (_COPY,)))
+        # The last sort passes on what the chunk knows by now, so that it needn't be found again.
+        known = pa.array([np.packbits(np.concatenate([twins, copies, ties])).tobytes()], pa.binary())
+        own = pa.table({"bucket": pa.array([_KNOWN - number]), "chunk": pa.array([number], pa.int32()), "keys": known})
+        return pa.concat_tables([own, _deal(np.unique(_suffix_keys(docs_, _near_ties(docs_, ties, copies, length), length)), suffixes, number, np.uint64)])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         docs_ = _documents(chunk)
-        own = next(t for b, t in zip(replies["bucket"].to_pylist(), replies["ties"].to_pylist(), strict=True) if b < 0)
-        near = _near_ties(docs_, np.unpackbits(np.frombuffer(own, np.uint8)).astype(bool), length)
+        known = next(t for b, t in zip(replies["bucket"].to_pylist(), replies["ties"].to_pylist(), strict=True) if b <= _KNOWN)
+        twins, copies, ties = np.split(np.unpackbits(np.frombuffer(known, np.uint8)).astype(bool), [docs_.num_rows, 2 * docs_.num_rows])
+        near = _near_ties(docs_, ties, copies, length)
         repeated = _answers(_suffix_keys(docs_, near, length), replies, suffixes)
-        used, out = 0, []
-        for batch, at in zip(ta.slices(docs_.combine_chunks().to_batches()), near, strict=True):
+        used, row, out = 0, 0, []
+        for batch, at in zip(_slices(docs_), near, strict=True):
             starts = at[repeated[used : used + len(at)]]
             used += len(at)
-            out.append(_without(batch, starts, length))
+            out.append(_without(batch, starts, twins[row : row + batch.num_rows], length))
+            row += batch.num_rows
         return pa.Table.from_batches(out)
 
     ties = by_chunk.applyInArrow(cover, _KEYS).groupBy("bucket").applyInArrow(_ties_in(np.uint32), _TIES)
-    again = by_chunk.cogroup(ties.groupBy("chunk")).applyInArrow(suffix, _KEYS).groupBy("bucket").applyInArrow(_ties_in(np.uint64), _TIES)
+    again = by_chunk.cogroup(ties.union(_equal_texts(docs, chunks)).groupBy("chunk")).applyInArrow(suffix, _KEYS).groupBy("bucket").applyInArrow(_ties_in(np.uint64), _TIES)
     return by_chunk.cogroup(again.groupBy("chunk")).applyInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
-def _without(batch: pa.RecordBatch, starts: np.ndarray, length: int) -> pa.RecordBatch:
-    """The texts without the passages that start at these bytes."""
+def _without(batch: pa.RecordBatch, starts: np.ndarray, twins: np.ndarray, length: int) -> pa.RecordBatch:
+    """The texts without the passages that start at these bytes; of ``twins``, any passage is repeated."""
     data, offsets = ta.utf8(batch["text"])
     edges = np.zeros(len(data) + 1, np.int32)
     edges[starts] += 1
     edges[starts + length] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
+    gone = (np.cumsum(edges[:-1]) > 0) | np.repeat(twins & (np.diff(offsets) >= length), np.diff(offsets))
     lo, hi, bounds = ta.words(gone.view(np.uint8), offsets, np.arange(256) == 1)
     base = np.repeat(offsets[:-1], np.diff(bounds))
     spans = pa.StructArray.from_arrays([pa.array(lo - base), pa.array(hi - base)], ["start", "end"])
