@@ -89,12 +89,21 @@ def _near_ties(chunk: pa.Table, ties: np.ndarray, copies: np.ndarray, length: in
     return out
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte: first bytes of neighbours are alike, so they compress."""
+    return keys.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
 def _deal(keys: np.ndarray, buckets: int, chunk: int, kind: type) -> pa.Table:
     """Distinct keys by bucket; a bucket's keys are neighbours in value."""
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     names, starts = np.unique(bucket, return_index=True)
     ends = np.append(starts[1:], len(keys))
-    return pa.table({"bucket": names, "chunk": pa.array([chunk] * len(names), pa.int32()), "keys": pa.array([keys[s:e].astype(kind).tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary())})
+    return pa.table({"bucket": names, "chunk": pa.array([chunk] * len(names), pa.int32()), "keys": pa.array([_packed(keys[s:e].astype(kind)) for s, e in zip(starts, ends, strict=True)], pa.binary())})
 
 
 def _ties_in(kind: type):
@@ -103,7 +112,7 @@ def _ties_in(kind: type):
     def sort(bucket: pa.Table) -> pa.Table:
         if bucket["bucket"][0].as_py() < 0:
             return bucket.rename_columns(["bucket", "chunk", "ties"]).select(["chunk", "bucket", "ties"])
-        keys = [np.frombuffer(k, kind) for k in bucket["keys"].to_pylist()]
+        keys = [_unpacked(k, kind) for k in bucket["keys"].to_pylist()]
         together = np.concatenate(keys)
         order = np.argsort(together, kind="stable")
         ranked = together[order]
