@@ -16,17 +16,17 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     written to ``folder``, which must be new and shared by all executors.
     """
     spark = edges.sparkSession
-    edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{folder}/edges-0")
+    edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).write.parquet(f"{folder}/edges-0")
     left, steps = spark.read.parquet(f"{folder}/edges-0"), []
     while not left.isEmpty():
         n = len(steps)
         both = left.select(F.col("a").alias("node"), F.col("b").alias("other")).union(left.select("b", "a"))
-        up = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("up"))
-        up.join(up.select(F.col("node").alias("up"), F.col("up").alias("top")), "up").select("node", "top").write.parquet(f"{folder}/tops-{n}")
-        top = spark.read.parquet(f"{folder}/tops-{n}")
+        both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("up")).write.parquet(f"{folder}/ups-{n}")
+        up = spark.read.parquet(f"{folder}/ups-{n}")
+        top = up.join(up.select(F.col("node").alias("up"), F.col("up").alias("top")), "up").select("node", "top")
         steps.append(top)
         met = left.join(top.select(F.col("node").alias("a"), F.col("top").alias("x")), "a").join(top.select(F.col("node").alias("b"), F.col("top").alias("y")), "b")
-        met = met.filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        met = met.filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         met.write.parquet(f"{folder}/edges-{n + 1}")
         left = spark.read.parquet(f"{folder}/edges-{n + 1}")
     if not steps:
