@@ -49,12 +49,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     return levels.select("source", "source_size", F.when(F.col("capped"), cap).otherwise(F.least(cap, shared * F.col("weight"))).alias("target"))
 
 
-def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def hash_thresholds(sizes: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """The hash below which each source's documents are taken once more than the rest.
 
     ``sizes`` has ``source, size, hash``. Adds to ``targets`` the columns
     ``rounds`` (times every document is taken) and ``threshold`` (hash values,
-    shifted to start at 0, below it are taken once more).
+    shifted to start at 0, below it are taken once more). Each pass writes its
+    few rows to ``folder``, which must be new and shared.
     """
     size = F.greatest(F.col("source_size"), F.lit(1))
     state = targets.withColumn("rounds", F.floor(F.col("target") / size)).select(
@@ -81,6 +82,8 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             (F.col("left") - F.coalesce("words", F.lit(0))).alias("left"),
             F.coalesce(F.shiftleft("bucket", width), F.col("threshold")).alias("threshold"),
         )
+        state.write.parquet(f"{folder}/pass-{step}")
+        state = sizes.sparkSession.read.parquet(f"{folder}/pass-{step}")
     return state.drop("left")
 
 
@@ -93,8 +96,7 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: floa
     """One row per source, ``of``, with its ``target`` and what :func:`times_taken` needs."""
     spark, path = sizes.sparkSession, work_dir(sizes.sparkSession, "mix")
     source_targets(sizes, weights, share, most).write.parquet(f"{path}/targets")
-    hash_thresholds(sizes, spark.read.parquet(f"{path}/targets")).withColumnRenamed("source", "of").write.parquet(f"{path}/thresholds")
-    return spark.read.parquet(f"{path}/thresholds")
+    return hash_thresholds(sizes, spark.read.parquet(f"{path}/targets"), path).withColumnRenamed("source", "of")
 
 
 def times_taken(hash_value: Column) -> Column:
