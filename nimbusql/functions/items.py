@@ -20,9 +20,15 @@ DELETED = "Item deleted successfully"
 
 
 def exact_decimal(text: Column, data_type: str = PRICE_TYPE) -> Column:
-    """``text`` as ``data_type`` only when no digit is lost, else null."""
-    narrow, wide = text.try_cast(data_type), text.try_cast(WIDE_TYPE)
-    return F.when(narrow.isNotNull() & wide.isNotNull() & (narrow.cast(WIDE_TYPE) == wide), narrow)
+    """``text`` as ``data_type`` only when no digit is lost, else null.
+
+    Plain notation is judged by its digits, of which any number may follow as
+    zeros; exponents are compared at a wider scale.
+    """
+    short = F.regexp_replace(text, r"(\.[0-9]{4})0+$", "$1")
+    narrow, wide = short.try_cast(data_type), text.try_cast(WIDE_TYPE)
+    exponent = narrow.isNotNull() & wide.isNotNull() & (narrow.cast(WIDE_TYPE) == wide)
+    return F.when(F.when(text.rlike("[eE]"), exponent).otherwise(short.rlike(r"^[^.]*(\.[0-9]{0,4})?$")), narrow)
 
 
 def plain_decimal_text(value: Column) -> Column:
@@ -38,7 +44,10 @@ def with_body_checks(df: DataFrame, body: str = "body") -> DataFrame:
     Each step is its own projection over the previous step's columns, so
     the JSON text is parsed once per row rather than once per use.
     """
-    staged = df.withColumn("__v", F.try_parse_json(F.col(body)))
+    # As the only element of an array, an object can't have anything after it.
+    staged = df.withColumn("__all", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
+    item = lambda i: F.try_variant_get("__all", f"$[{i}]", "variant")
+    staged = staged.withColumn("__v", F.when(item(1).isNull(), item(0)))
     fields = []
     for name in ("name", "price", "category"):
         staged = staged.withColumn(f"__{name}", F.try_variant_get(F.col("__v"), f"$.{name}", "variant"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # One CSV field per match, each preceded by a comma (a comma is prepended to
 # the record): either an RFC 4180 quoted field, where a doubled quote stands
 # for one quote and commas and line breaks are data, or a run of non-commas.
-# The quoted branch is written as an unrolled loop so long fields do not
-# recurse in the regex engine.
-CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# Possessive quantifiers keep the regex engine from recursing, however many
+# quotes a field holds.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # A bare integer with no sign and no leading zero.
 PLAIN_INTEGER = r"^(0|[1-9][0-9]*)$"
@@ -57,8 +57,8 @@ def wildcard_like(pattern: str) -> str:
 
 
 def matches_wildcard(value: Column, pattern: str) -> Column:
-    """Whole-value, case-sensitive wildcard match; null never matches."""
-    return F.coalesce(value.like(wildcard_like(pattern)), F.lit(False))
+    """Whole-value, case-sensitive wildcard match, for filters; null gives null."""
+    return value.like(wildcard_like(pattern)) if "*" in pattern else value == F.lit(pattern)
 
 
 def parse_text(value: Column, data_type: str, trim: bool = True) -> Column:

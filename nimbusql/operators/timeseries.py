@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from nimbusql.functions.time import shift
 
-# Metric values are compared exactly at this decimal scale.
-VALUE_DECIMAL = "decimal(18,4)"
-SUM_DECIMAL = "decimal(38,4)"
+# Metric values are compared exactly at this decimal scale; sums with larger ones, as doubles.
+VALUE_DECIMAL = "decimal(28,10)"
+SUM_DECIMAL = "decimal(38,10)"
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,12 @@ class AlarmRule:
 CPU_RULES = (AlarmRule("scale_out", ">=", 75.0, 2, 1), AlarmRule("scale_in", "<=", 25.0, 2, -1))
 
 
+def exact_sum(value: Column) -> Column:
+    """The decimal sum of the values, or null when one of them doesn't fit the decimal type."""
+    exact = value.try_cast(VALUE_DECIMAL)
+    return F.when(F.count(value) == F.count(exact), F.coalesce(F.sum(exact), F.lit(0))).cast(SUM_DECIMAL)
+
+
 def period_aggregates(df: DataFrame, dims: Sequence[str], ts: str, value: str, seconds: int) -> DataFrame:
     """Per series and period: samples, sum, mean and the exact decimal sum."""
     window = F.window(F.col(ts), f"{seconds} seconds")
@@ -41,7 +47,7 @@ def period_aggregates(df: DataFrame, dims: Sequence[str], ts: str, value: str, s
         F.count(value).alias("samples"),
         F.sum(value).alias("sum_value"),
         F.avg(value).alias("avg_value"),
-        F.sum(F.col(value).cast(VALUE_DECIMAL)).cast(SUM_DECIMAL).alias("sum_exact"),
+        exact_sum(F.col(value)).alias("sum_exact"),
     )
     return agg.filter(F.col("samples") > 0).select(
         *dims, F.col("w.start").alias("period_start"), "samples", "sum_value", "avg_value", "sum_exact"
@@ -49,8 +55,12 @@ def period_aggregates(df: DataFrame, dims: Sequence[str], ts: str, value: str, s
 
 
 def _breach(rule: AlarmRule) -> Column:
-    limit = F.lit(rule.threshold).cast(VALUE_DECIMAL) * F.col("samples")
-    return F.col("sum_exact") >= limit if rule.comparison == ">=" else F.col("sum_exact") <= limit
+    limit = F.lit(rule.threshold).cast("decimal(18,6)") * F.col("samples").cast("decimal(18,0)")
+    rough = F.lit(rule.threshold) * F.col("samples")
+    exact, total = F.col("sum_exact"), F.col("sum_value")
+    if rule.comparison == ">=":
+        return F.coalesce(exact >= limit, total >= rough)
+    return F.coalesce(exact <= limit, total <= rough)
 
 
 def threshold_alarms(periods: DataFrame, dims: Sequence[str], seconds: int, rules: Sequence[AlarmRule] = CPU_RULES) -> DataFrame:

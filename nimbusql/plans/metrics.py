@@ -95,11 +95,9 @@ def metric_late_samples(spark: SparkSession, root: str) -> DataFrame:
 def activity_sessions(samples: DataFrame, dims: list[str], gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions of samples no more than ``gap_s`` apart (inclusive).
 
-    Spark's session windows close a session at ``gap`` exclusive, so the gap
-    is widened by one microsecond (timestamps have microsecond precision)
-    and the session end reported as last sample plus ``gap_s``.
+    A session ends ``gap_s`` after its last sample.
     """
-    gap = f"{gap_s * 1_000_000 + 1} microseconds"
+    gap = f"{gap_s} seconds"
     s = samples.groupBy(*dims, F.session_window("ts", gap).alias("w")).agg(
         F.count(F.lit(1)).alias("samples"), F.max("ts").alias("last_ts")
     )

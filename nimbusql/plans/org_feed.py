@@ -26,7 +26,7 @@ TABLE = "org_feed"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LANDING).filter(F.col("file_path").startswith(PREFIX + "/"))
+    return read_table(spark, root, LANDING)
 
 
 def _quote(name: str) -> str:
@@ -37,7 +37,7 @@ def scan_records(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Well-formed records bound by header name, as text; crawled names."""
     lines = _lines(spark, root)
     headers = landed.file_headers(lines)
-    columns = landed.collect_layouts(headers).columns
+    columns = landed.collect_columns(headers)
     recs = landed.records(lines, headers).filter("well_formed")
     return landed.bind_by_name(recs, columns, keep=("file_path", "line_no", "landed_at")), columns
 
@@ -61,7 +61,7 @@ def org_combine_layouts(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = _lines(spark, root)
     headers = landed.file_headers(lines)
-    columns = landed.collect_layouts(headers).columns
+    columns = landed.collect_columns(headers)
     recs = landed.records(lines, headers).filter("well_formed").withColumn("layout", F.array_join("names", ","))
     groups = combine_layouts(catalog.infer_layout_schemas(lines), columns)
     frames = [g.select(recs) for g in groups]
@@ -154,15 +154,10 @@ def org_apply_mapping(spark: SparkSession, root: str) -> DataFrame:
 def mapped_records(spark: SparkSession, root: str) -> DataFrame:
     """The ETL mapping over records, keeping each record's file and line."""
     bound, _ = scan_records(spark, root)
-    typed = [parse_text(F.col(_quote(m.source)), m.target_type, trim=True).alias(underscored(m.target)) if m.source in bound.columns else F.lit(None).cast(m.target_type).alias(underscored(m.target)) for m in ORG_MAPPINGS]
+    typed = [parse_text(F.col(_quote(m.source)), m.target_type, trim=False).alias(underscored(m.target)) if m.source in bound.columns else F.lit(None).cast(m.target_type).alias(underscored(m.target)) for m in ORG_MAPPINGS]
     return bound.select("file_path", "line_no", "landed_at", *typed)
 
 
-def _org_scan_schema(columns: list[str]) -> StructType:
-    fields = [StructField("file_path", StringType()), StructField("line_no", LongType())]
-    return StructType(fields + [StructField(underscored(c), StringType()) for c in columns])
-
-
 def org_records_round_trip(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The scanned records and the same records after a CSV write and read."""
     scanned = org_csv_scan(spark, root)
@@ -185,7 +180,7 @@ def org_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     crawl_feed(spark, root)
     target = work_dir(spark, "org-by-industry")
     run_mapping_job(
-        spark, catalog.read_catalog_table(spark, DATABASE, TABLE), ORG_MAPPINGS, target, partition_keys=["industry"]
+        spark, catalog.read_catalog_text(spark, DATABASE, TABLE), ORG_MAPPINGS, target, partition_keys=["industry"]
     )
     return read_etl_output(spark, target).select(*[underscored(c) for c in ETL_COLUMNS])
 
@@ -240,7 +235,7 @@ def org_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def org_distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
     """Records and an estimate of distinct organization ids per industry."""
-    rows = org_feed_etl(spark, root)
+    rows = mapped_records(spark, root)
     return rows.groupBy("industry").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("organization_id", 0.01).alias("approx_ids"),
@@ -249,7 +244,7 @@ def org_distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def org_industry_country_cube(spark: SparkSession, root: str) -> DataFrame:
     """Employee totals for every grouping set of industry and country."""
-    rows = org_feed_etl(spark, root)
+    rows = mapped_records(spark, root)
     return rows.cube("industry", "country").agg(
         F.grouping_id().cast("int").alias("level"),
         F.count(F.lit(1)).alias("orgs"),
@@ -260,7 +255,7 @@ def org_industry_country_cube(spark: SparkSession, root: str) -> DataFrame:
 
 def org_employee_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of employees per industry."""
-    rows = org_feed_etl(spark, root).filter(F.col("number_of_employees").isNotNull())
+    rows = mapped_records(spark, root).filter(F.col("number_of_employees").isNotNull())
     pct = F.percentile_approx("number_of_employees", [0.5, 0.9], 10_000)
     return rows.groupBy("industry").agg(F.count(F.lit(1)).alias("n"), pct.alias("p")).select(
         "industry", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90")
@@ -277,7 +272,7 @@ def org_resent_files(spark: SparkSession, root: str) -> DataFrame:
     headers = landed.file_headers(lines).select("file_path", "landed_at", "header")
     data = lines.filter(F.col("line_no") > 1).select("file_path", F.sha2("text", 256).alias("h"))
     counts = data.groupBy("file_path").agg(F.count(F.lit(1)).alias("records"))
-    sets = data.distinct().join(landed.broadcast_if_small(headers), "file_path")
+    sets = data.distinct().join(headers, "file_path")
     freq = sets.groupBy("header", "h").agg(F.count(F.lit(1)).alias("files"))
     sizes = sets.groupBy("file_path").agg(F.count(F.lit(1)).alias("distinct_records"))
     anchors = (

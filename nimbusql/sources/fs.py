@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     hpath, fs = _fs(spark, path)

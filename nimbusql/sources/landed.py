@@ -4,26 +4,16 @@ A landing table has the columns ``file_path, line_no, text, landed_at``:
 ordering a file's rows by ``line_no`` and joining ``text`` with CRLF gives the
 file, and line 1 is its header. Every record is parsed on its own with
 built-in expressions, so a file of any size is spread over many tasks; the
-only join is from records to the one-row-per-file header table, which is
-broadcast when its row count is within a checked bound.
+only join is from records to the one-row-per-file header table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbusql.functions.text import column_name, csv_fields
 
-# Header tables up to this many files (one short row each) are broadcast;
-# beyond it the record-to-header join is a shuffle join.
-MAX_BROADCAST_FILES = 200_000
-# Distinct header layouts are schema metadata collected to the driver.
-MAX_LAYOUTS = 10_000
-
-
 def partition_value(path: F.Column, key: str = "dt") -> F.Column:
     """The value of a ``key=value`` folder in a file path, or null."""
     return F.nullif(F.regexp_extract(path, rf"(?:^|/){key}=([^/]+)/", 1), F.lit(""))
@@ -45,41 +35,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its counted rows are within the bound."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-@dataclass(frozen=True)
-class Layouts:
-    """Header layouts in order of first landing (landed_at, then file_path)."""
+def collect_columns(headers: DataFrame) -> list[str]:
+    """Every header name once, in order of first appearance.
 
-    layouts: tuple[tuple[str, ...], ...]
-
-    @property
-    def columns(self) -> list[str]:
-        """Every column name, in order of first appearance."""
-        seen: dict[str, None] = {}
-        for names in self.layouts:
-            for name in names:
-                seen.setdefault(name, None)
-        return list(seen)
-
-
-def collect_layouts(headers: DataFrame) -> Layouts:
-    """Distinct layouts with their first landing; a small driver-side list."""
-    firsts = (
-        headers.groupBy("names")
-        .agg(F.min(F.struct("landed_at", "file_path")).alias("first"))
-        .orderBy("first")
-        .limit(MAX_LAYOUTS + 1)
-        .collect()
-    )
-    if len(firsts) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} header layouts")
-    return Layouts(tuple(tuple(r["names"]) for r in firsts))
+    Files count in order of landing, then path. Names that differ only in
+    case or outer spaces can't both be columns; a file with such a pair raises.
+    """
+    clash = F.max(F.size(F.array_distinct("names")) < F.size("names")).alias("clash")
+    names = headers.select("landed_at", "file_path", "names", F.posexplode("names").alias("place", "name"))
+    firsts = names.groupBy("name").agg(F.min(F.struct("landed_at", "file_path", "place")).alias("first"), clash).orderBy("first").collect()
+    if any(r["clash"] for r in firsts):
+        raise ValueError("a file's header names the same column twice")
+    return [r["name"] for r in firsts]
 
 
 def records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -90,10 +57,9 @@ def records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """
     if headers is None:
         headers = file_headers(lines)
-    small = broadcast_if_small(headers.select("file_path", "names"))
     recs = lines.filter(F.col("line_no") > 1).withColumn("fields", csv_fields(F.col("text")))
     return (
-        recs.join(small, "file_path")
+        recs.join(headers.select("file_path", "names"), "file_path")
         .withColumn("expected", F.size("names"))
         .withColumn("found", F.size("fields"))
         .withColumn("well_formed", F.col("expected") == F.col("found"))

@@ -28,7 +28,7 @@ LATENESS_S = 600
 CONTEXT_PERIODS = 3
 PARTIAL_SCHEMA = (
     "namespace string, cluster_name string, service_name string, period_start timestamp, "
-    "samples bigint, sum_value double, sum_exact decimal(38,4)"
+    "samples bigint, sum_value double, sum_exact decimal(38,10)"
 )
 OUTPUT_COLUMNS = [*DIMS, "period_start", "samples", "avg_value", "rule", "state", "action"]
 FAR_FUTURE = datetime(9999, 1, 1, tzinfo=timezone.utc)
@@ -45,7 +45,7 @@ def _partials(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*DIMS, "period_start").agg(
         F.count("value").alias("samples"),
         F.sum("value").alias("sum_value"),
-        F.sum(F.col("value").cast(ts_ops.VALUE_DECIMAL)).cast(ts_ops.SUM_DECIMAL).alias("sum_exact"),
+        ts_ops.exact_sum(F.col("value")).alias("sum_exact"),
     )
 
 
@@ -66,7 +66,7 @@ def _evaluate(spark: SparkSession, out: str, upto: int, clock_prev: datetime | N
         lower = clock_prev - timedelta(seconds=PERIOD + lateness_s + CONTEXT_PERIODS * PERIOD)
         parts = parts.filter(F.col("period_start") >= F.lit(lower))
     periods = parts.groupBy(*DIMS, "period_start").agg(
-        F.sum("samples").alias("samples"), F.sum("sum_value").alias("sum_value"), F.sum("sum_exact").alias("sum_exact")
+        F.sum("samples").alias("samples"), F.sum("sum_value").alias("sum_value"), F.when(F.count("sum_exact") == F.count("*"), F.sum("sum_exact")).cast(ts_ops.SUM_DECIMAL).alias("sum_exact")
     ).filter(F.col("samples") > 0).withColumn("avg_value", F.col("sum_value") / F.col("samples"))
     closing = _closing(F.col("period_start"), lateness_s)
     closed = periods.filter(closing <= F.lit(clock))

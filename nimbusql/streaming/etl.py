@@ -1,10 +1,10 @@
-"""Incremental ETL of landed CSV files: each file processed once.
+"""Incremental ETL of landed CSV files: each line processed once.
 
 Landed files arrive as new record batches (see ``nimbusql.sources.landed``).
-Every run maps only files whose path no earlier committed run processed and
-appends them to the target; the processed paths are recorded per
-micro-batch after the target write, so a retried batch rewrites its own
-output and a restart continues from the checkpoint.
+Every run maps only lines that no earlier batch has seen and appends them to
+the target; the lines seen are recorded per micro-batch after the target
+write, so a retried batch rewrites its own output and a restart continues
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,32 +22,44 @@ from nimbusql.sources.csv_files import write_csv
 from nimbusql.streaming import snapshots
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def map_records(lines: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
     """Well-formed records of landed files bound by header name and mapped."""
     recs = landed.records(lines).filter("well_formed")
-    return recs.select(*[parse_text(landed.field(m.source), m.target_type).cast(_spark(m.target_type)).alias(m.target) for m in mappings])
+    return recs.select(*[parse_text(landed.field(m.source), m.target_type, trim=False).cast(_spark(m.target_type)).alias(m.target) for m in mappings])
 
 
 def _spark(t: str) -> str:
     return {"long": "bigint", "integer": "int"}.get(t, t)
 
 
-def processed_paths(spark: SparkSession, progress: str) -> DataFrame:
-    done = fs.numbered_dirs(spark, progress)
+PROGRESS = "file_path string, line_no bigint, landed_at timestamp, text string"
+
+
+def processed_lines(spark: SparkSession, progress: str, before: int) -> DataFrame:
+    """Lines that batches before this one have seen; ``text`` is kept of headers and of lines still without one."""
+    done = [n for n in fs.numbered_dirs(spark, progress) if n < before]
     if not done:
-        return spark.createDataFrame([], "file_path string")
-    return spark.read.schema("file_path string").parquet(*[snapshots.batch_path(progress, n) for n in done])
+        return spark.createDataFrame([], PROGRESS)
+    return spark.read.schema(PROGRESS).parquet(*[snapshots.batch_path(progress, n) for n in done])
 
 
 def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, mappings: Sequence[Mapping], target: str, progress: str) -> None:
-    seen = landed.broadcast_if_small(processed_paths(spark, progress))
-    fresh = lines.join(seen, "file_path", "left_anti")
-    write_csv(map_records(fresh, mappings), snapshots.batch_path(target, batch_id), mode="overwrite")
-    snapshots.write_batch(fresh.select("file_path").distinct(), progress, batch_id)
+    """Map the lines that no earlier batch has seen; a file's lines may come over several batches.
+
+    Lines that come before their file's header wait for it. A retried batch
+    sees what it saw at first and replaces its own output.
+    """
+    columns = ["file_path", "line_no", "landed_at", "text"]
+    seen = processed_lines(spark, progress, batch_id)
+    fresh = lines.select(columns).dropDuplicates(["file_path", "line_no"]).join(seen, ["file_path", "line_no"], "left_anti").select(columns)
+    new_headers, old_headers = (x.filter("line_no = 1") for x in (fresh, seen))
+    waiting = seen.filter("line_no > 1 and text is not null").join(new_headers, "file_path", "left_semi")
+    headers = new_headers.unionByName(old_headers.join(fresh, "file_path", "left_semi"))
+    records = fresh.filter("line_no > 1").unionByName(waiting)
+    write_csv(map_records(headers.unionByName(records), mappings), snapshots.batch_path(target, batch_id), mode="overwrite")
+    known = headers.select("file_path", F.lit(True).alias("known"))
+    text = F.when((F.col("line_no") == 1) | F.col("known").isNull(), F.col("text"))
+    snapshots.write_batch(fresh.join(known, "file_path", "left").select("file_path", "line_no", "landed_at", text.alias("text")), progress, batch_id)
 
 
 def start_incremental_etl(

@@ -40,7 +40,7 @@ def _lines(spark, files):
 def test_type_inference_cases(spark):
     lines = _lines(spark, {"x/a.csv": ["a,b,c,d,e", "1,1,007,123d,", "2,2.5,8,9,"]})
     headers = landed.file_headers(lines)
-    cols = landed.collect_layouts(headers).columns
+    cols = landed.collect_columns(headers)
     bound = landed.records(lines, headers).select(*[landed.field(c).alias(c) for c in cols])
     types = catalog.infer_types(bound, cols).collect()[0].asDict()
     assert types == {"a": "bigint", "b": "double", "c": "string", "d": "string", "e": "string"}
@@ -49,7 +49,7 @@ def test_type_inference_cases(spark):
 def test_layouts_bind_by_name(spark):
     lines = _lines(spark, {"x/a.csv": ["a,b", "1,2"], "x/b.csv": ["B,A,c", "3,4,5"]})
     headers = landed.file_headers(lines)
-    cols = landed.collect_layouts(headers).columns
+    cols = landed.collect_columns(headers)
     rows = landed.bind_by_name(landed.records(lines, headers), cols).orderBy("file_path").collect()
     assert [(r.a, r.b, r.c) for r in rows] == [("1", "2", None), ("4", "3", "5")]
 
