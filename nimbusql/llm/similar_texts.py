@@ -69,10 +69,10 @@ def signatures(docs: DataFrame, prefix: int, trees: int = TREES, run: int = RUN)
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, k1 long, k2 long, runs long, prefixes array<long>")
 
 
-def link_texts(runs: np.ndarray, bounds: np.ndarray, copies: np.ndarray, block: np.ndarray, similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+def link_texts(runs: np.ndarray, bounds: np.ndarray, copies: np.ndarray, block: np.ndarray | None = None, similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
     """Compare every pair of texts exactly: copies linked to each text, and the first text of its group.
 
-    When the texts come from two blocks, only pairs across them count.
+    If ``block`` is given, only pairs from different blocks count.
     """
     n = len(bounds) - 1
     distinct, code = np.unique(runs, return_inverse=True)
@@ -84,8 +84,8 @@ def link_texts(runs: np.ndarray, bounds: np.ndarray, copies: np.ndarray, block:
     ends = np.concatenate([[0], np.cumsum(sizes[order])])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     code = code[np.repeat(starts[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])]
-    sizes, copies, block = sizes[order], copies[order], block[order]
-    across = block.min(initial=0) != block.max(initial=0)
+    sizes, copies = sizes[order], copies[order]
+    side = None if block is None else block[order]
     links, group, marked = np.zeros(n, np.int64), np.arange(n), np.zeros(len(distinct), bool)
     for i in range(n - 1):
         to = int(np.searchsorted(sizes, sizes[i] / similarity + 1e-9, "right"))
@@ -96,8 +96,8 @@ def link_texts(runs: np.ndarray, bounds: np.ndarray, copies: np.ndarray, block:
         shared = np.add.reduceat(marked[code[ends[i + 1] : ends[to]]], ends[i + 1 : to] - ends[i + 1], dtype=np.int64)
         marked[own] = False
         alike = shared >= similarity * (sizes[i] + sizes[i + 1 : to] - shared) - 1e-9
-        if across:
-            alike &= block[i + 1 : to] != block[i]
+        if side is not None:
+            alike &= side[i + 1 : to] != side[i]
         if len(partners := np.flatnonzero(alike) + i + 1):
             links[i] += copies[partners].sum()
             links[partners] += copies[i]
@@ -136,7 +136,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     found = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed, "node").withColumn("other", other)
     compared = found.groupBy("root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
         runs, bounds = word_sets(pa.array(rows["text"], pa.large_string()))
         k1, k2 = _sequence_keys(runs, bounds)
@@ -145,7 +145,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
         if not meant.all():
             runs, sizes = runs[np.repeat(meant, np.diff(bounds))], np.diff(bounds)[meant]
             bounds, rows = np.concatenate([[0], np.cumsum(sizes)]), rows[meant]
-        links, first = link_texts(runs, bounds, rows["copies"].to_numpy(), rows["block"].to_numpy(), similarity)
+        _, x, y = key
+        links, first = link_texts(runs, bounds, rows["copies"].to_numpy(), rows["block"].to_numpy() if x != y else None, similarity)
         nodes = rows["node"].to_numpy()
         return pd.DataFrame({"node": nodes, "links": links, "first": nodes[first]})
 
