@@ -30,19 +30,20 @@ from nimbusql.functions.items import (
     message_json,
 )
 from nimbusql.operators.scan import last_value_before
+from nimbusql.session import work_dir
 
 ITEM_COLUMNS = ("id", "name", "price", "category")
 # Requests per key chunk in the replay scan.
 DEFAULT_CHUNK = 1 << 20
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq``.
+def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``seq``, with all columns or with ``seq`` and those named.
 
     Redelivered copies are identical rows, so a whole-row ``distinct`` (a
     hash aggregate, deduplicated map-side before the shuffle) is enough.
     """
-    return requests.distinct()
+    return (requests.select("seq", *columns) if columns else requests).distinct()
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
@@ -74,6 +75,13 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def classify_once(requests: DataFrame) -> DataFrame:
+    """The distinct requests, classified and kept as a table, since a replay reads them several times."""
+    path = f"{work_dir(requests.sparkSession, 'requests')}/classified"
+    classify_requests(distinct_requests(requests)).drop("body").write.parquet(path)
+    return requests.sparkSession.read.parquet(path)
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Valid POST requests as typed item changes."""
     valid = classify_requests(distinct_requests(requests)).filter(F.col("kind") == "put")
@@ -179,7 +187,7 @@ def apply_requests(
     ``order``; stored rows sort first and must get the smallest bucket. The
     default is ``floor(seq / chunk)``.
     """
-    reqs = requests if classified else classify_requests(distinct_requests(requests))
+    reqs = requests if classified else classify_once(requests)
     valid = reqs.filter(F.col("kind").isNotNull())
     stored_cols = [F.col("id").alias("item_id"), "name", "price", "category"]
     touched = table.join(valid.select(F.col("item_id").alias("id")), "id", "left_semi").select(*stored_cols)

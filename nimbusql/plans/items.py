@@ -53,7 +53,7 @@ def item_put(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _deletes(requests: DataFrame) -> DataFrame:
-    reqs = keyed.distinct_requests(requests)
+    reqs = keyed.distinct_requests(requests, "method", "item_id")
     return reqs.filter((F.col("method") == "DELETE") & (F.col("item_id") != "")).select("seq", "item_id")
 
 
@@ -66,7 +66,7 @@ def item_delete(spark: SparkSession, root: str) -> DataFrame:
 
 def item_get(spark: SparkSession, root: str) -> DataFrame:
     """Every GET request answered against the stored table."""
-    reqs = keyed.distinct_requests(_requests(spark, root))
+    reqs = keyed.distinct_requests(_requests(spark, root), "method", "item_id")
     lookups = reqs.filter((F.col("method") == "GET") & (F.col("item_id") != "")).select("seq", "item_id")
     return keyed.get_items(_items(spark, root), lookups)
 
@@ -185,7 +185,7 @@ def item_request_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _keyed_requests(spark: SparkSession, root: str) -> DataFrame:
-    reqs = keyed.distinct_requests(_requests(spark, root))
+    reqs = keyed.distinct_requests(_requests(spark, root), "method", "item_id", "received_at")
     return reqs.filter(F.col("item_id").isNotNull() & (F.col("item_id") != ""))
 
 
@@ -219,7 +219,7 @@ def item_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def item_distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
     """Requests and an estimate of distinct keys per day and method."""
-    reqs = keyed.distinct_requests(_requests(spark, root))
+    reqs = keyed.distinct_requests(_requests(spark, root), "method", "item_id", "received_at")
     return reqs.groupBy(utc_day(F.col("received_at")).alias("day"), "method").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("item_id", 0.01).alias("approx_keys"),
