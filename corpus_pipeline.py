@@ -25,9 +25,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every group of near-copies."""
-    first = similar_texts.similar_texts(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of every group of near-copies.
+
+    Rows are numbered first, so that repeated or missing ids neither keep a
+    copy nor lose a text.
+    """
+    path = f"{work_dir(spark, 'numbered')}/rows"
+    docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    first = similar_texts.similar_texts(numbered.select("doc_id", "row.text")).filter("doc_id = class_id").select("doc_id")
+    return numbered.join(first, "doc_id", "left_semi").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -104,7 +104,9 @@ def link_texts(runs: np.ndarray, bounds: np.ndarray, copies: np.ndarray, block:
             joined = np.unique(group[np.append(partners, i)])
             group[np.isin(group, joined)] = joined[0]
     back = np.argsort(order)
-    return links[back], order[group[back]]
+    group, first = group[back], np.full(n, n)
+    np.minimum.at(first, group, np.arange(n))
+    return links[back], first[group]
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -124,10 +126,14 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # Texts that share a prefix hang from the first of them.
+    # Texts that share a prefix hang from the first of them. Each keeps its
+    # smallest head; only the few heads that a text ties together go on.
     hung = texts.select("node", F.explode("prefixes").alias("prefix"))
     heads = hung.groupBy("prefix").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1").select("prefix", "head")
-    candidates = components(hung.join(heads, "prefix").select(F.col("node").alias("a"), F.col("head").alias("b")), f"{folder}/candidates")
+    hung.join(heads, "prefix").groupBy("node").agg(F.min("head").alias("head"), F.collect_set("head").alias("heads")).write.parquet(f"{folder}/heads")
+    met = spark.read.parquet(f"{folder}/heads")
+    ties = components(met.select(F.col("head").alias("a"), F.explode("heads").alias("b")).filter("a <> b").distinct(), f"{folder}/candidates")
+    candidates = met.join(ties.select(F.col("node").alias("head"), "root"), "head", "left").select("node", F.coalesce("root", "head").alias("root"))
 
     sized = candidates.join(texts.select("node", "k1", "k2", "runs", "copies"), "node")
     blocks = sized.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("runs") / BLOCK_RUNS)).cast("int").alias("blocks"))
@@ -148,14 +154,16 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
         _, x, y = key
         links, first = link_texts(runs, bounds, rows["copies"].to_numpy(), rows["block"].to_numpy() if x != y else None, similarity)
         nodes = rows["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "links": links, "first": nodes[first]})
+        return pd.DataFrame({"node": nodes, "links": links, "first": nodes[first], "whole": rows["blocks"].to_numpy() == 1})
 
-    compared.applyInPandas(compare, "node long, links long, first long").write.parquet(f"{folder}/links")
+    compared.applyInPandas(compare, "node long, links long, first long, whole boolean").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    classes = components(links.select(F.col("node").alias("a"), F.col("first").alias("b")), f"{folder}/classes")
-    result = texts.select("k1", "k2", "node", "copies").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(classes, "node", "left")
+    # A group of one block is settled; of larger ones, each pair of blocks knows a part.
+    classes = components(links.filter("not whole").select(F.col("node").alias("a"), F.col("first").alias("b")), f"{folder}/classes")
+    per_node = links.groupBy("node").agg(F.sum("links").alias("links"), F.min("first").alias("first"))
+    result = texts.select("k1", "k2", "node", "copies").join(per_node, "node", "left").join(classes, "node", "left")
     return signed.select("doc_id", "k1", "k2").join(result, ["k1", "k2"], "left").select(
-        "doc_id", F.coalesce("root", "node", "doc_id").alias("class_id"), (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        "doc_id", F.coalesce("root", "first", "node", "doc_id").alias("class_id"), (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nimbusql.llm import repeated_spans, similar_texts
 from nimbusql.llm.components import components
 
@@ -87,3 +88,11 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = components(spark.createDataFrame(edges, "a long, b long"), tempfile.mkdtemp(prefix="nimbusql-tests-") + "/c")
     assert {r["node"]: r["root"] for r in got.collect()} == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)}
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    texts = _texts()
+    copy, other = texts[7], texts[-2]
+    rows = [(1, copy), (1, copy), (1, other), (None, copy), (None, texts[-3]), (2, None), (3, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(r["text"] for r in kept) == {copy: 1, other: 1, texts[-3]: 1, None: 2}
