@@ -145,6 +145,21 @@ def get_items(table: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def write_items(table: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply puts and deletes in ``seq`` order without looking up what is stored.
+
+    Returns the new table and one response per write: 201 for every valid
+    POST and 200 for every valid DELETE, whether or not the key existed, and
+    500 for rejected ones. So no response needs a join with the table.
+    """
+    writes = classify_once(requests.filter(F.col("method").isin("POST", "DELETE")))
+    is_put, error = F.col("kind") == "put", F.col("error")
+    status = F.when(error.isNotNull(), 500).when(is_put, 201).otherwise(200)
+    body = F.when(error.isNotNull(), message_json("error", error)).when(is_put, F.lit(json.dumps(PUT_DONE))).otherwise(message_json("message", DELETED))
+    changes = writes.filter(error.isNull()).select("seq", "item_id", "kind", "name", "price", "category")
+    return _final_table(table, changes, ["seq"]), writes.select("seq", "method", "item_id", status.alias("status"), body.alias("body"))
+
+
 @dataclass(frozen=True)
 class Replay:
     """Responses to every request and the table after all changes."""

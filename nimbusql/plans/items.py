@@ -64,6 +64,13 @@ def item_delete(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def item_write_unconditional(spark: SparkSession, root: str) -> DataFrame:
+    """The answer to every put and delete when none asks what is stored; the new table is written."""
+    table, responses = keyed.write_items(_items(spark, root), _requests(spark, root))
+    _write_report(spark, table, "item-table")
+    return responses
+
+
 def item_get(spark: SparkSession, root: str) -> DataFrame:
     """Every GET request answered against the stored table."""
     reqs = keyed.distinct_requests(_requests(spark, root), "method", "item_id")
@@ -151,6 +158,43 @@ def item_category_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_stock(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Items, priced items and their mean price per category at every day's end.
+
+    A request counts from the day it arrives, unless one of higher ``seq``
+    came before. Each key's last request of a day is compared with those of
+    earlier days; what changes is summed per category and carried forward, so
+    no day's table is built in full.
+    """
+    day = utc_day(F.col("received_at"))
+    span = requests.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    first, last = (F.lit(span[x]).cast("date") for x in ("first", "last"))
+    absent = F.col("kind") == "delete"
+    state = lambda seq, gone: F.struct(seq.alias("seq"), gone.alias("gone"), F.col("category"), F.col("price").cast(PRICE_TYPE).alias("price"))
+    changes = keyed.classify_once(requests).filter("kind in ('put', 'delete')").select("item_id", day.alias("day"), state(F.col("seq"), absent).alias("state"))
+    stored = items.select(F.col("id").alias("item_id"), first.alias("day"), state(F.lit(-1).cast("long"), F.lit(False)).alias("state"))
+    daily = stored.unionByName(changes).groupBy("item_id", "day").agg(F.max_by("state", "state.seq").alias("state"))
+
+    days = Window.partitionBy("item_id").orderBy("day")
+    upto = lambda end: F.max_by("state", "state.seq").over(days.rowsBetween(Window.unboundedPreceding, end))
+    moves = daily.select("day", upto(0).alias("now"), upto(-1).alias("before")).filter(F.col("before").isNull() | (F.col("now.seq") != F.col("before.seq")))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("item")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("item")))
+    item = moves.select("day", F.explode(signed).alias("m")).select("day", "m.sign", "m.item.*").filter("not gone")
+    sums = item.groupBy("category", "day").agg(
+        F.sum("sign").alias("items"), F.sum(F.when(F.col("price").isNotNull(), F.col("sign")).otherwise(0)).alias("priced"), F.sum(F.when(F.col("sign") > 0, F.col("price")).otherwise(-F.col("price"))).alias("total")
+    )
+    by_day = Window.partitionBy("category").orderBy("day")
+    so_far = sums.select("category", "day", F.lead("day").over(by_day).alias("next"), *(F.sum(c).over(by_day).alias(c) for c in ("items", "priced", "total")))
+    until = F.coalesce(F.date_sub("next", 1), last)
+    mean = F.when(F.col("priced") > 0, F.col("total").cast("decimal(28,4)") / F.nullif(F.col("priced"), F.lit(0)).cast("decimal(20,0)"))
+    return so_far.filter("items > 0").select(F.explode(F.sequence("day", until)).alias("day"), "category", "items", "priced", mean.cast("decimal(38,8)").alias("avg_price"))
+
+
+def item_daily_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Number of items and average price per category at the end of every day of the request log."""
+    return daily_stock(_items(spark, root), _requests(spark, root))
+
+
 def item_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rows added, removed and changed between the stored table and the next snapshot."""
     old = _items(spark, root).select("id", *[F.col(c).alias(f"old_{c}") for c in ("name", "price", "category")])

@@ -8,8 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbusql.functions.time import floor_to, seconds_between, shift
-from nimbusql.plans import metrics, probes
+from nimbusql.functions.time import floor_to, seconds_between, shift, utc_day
+from nimbusql.operators import keyed
+from nimbusql.plans import logs, metrics, probes
 from nimbusql.sources.tables import read_table
 
 SERVICE = ["namespace", "cluster_name", "service_name"]
@@ -119,3 +120,33 @@ def alarm_health_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.col("started_at").alias("unhealthy_start"), F.col("ended_at").alias("unhealthy_end"),
         overlap.alias("overlap_s"),
     )
+
+
+REPORT = ("requests", "failed_requests", "scale_outs", "scale_ins", "targets", "unhealthy_targets", "events", "errors")
+
+
+def daily_report(requests: DataFrame, samples: DataFrame, probe_rows: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per UTC day with a row in any of the tables; counts are 0 where nothing falls on it.
+
+    Each table is summed up by day on its own, so only a few rows per day meet.
+    """
+    day = lambda ts: utc_day(F.col(ts)).alias("day")
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    asked = keyed.classify_requests(keyed.distinct_requests(requests)).groupBy(day("received_at")).agg(
+        F.countDistinct("seq").alias("requests"), count(F.col("error").isNotNull(), "failed_requests")
+    )
+    scaled = metrics.cpu_alarm_rows(samples).groupBy(day("period_start")).agg(count(F.col("action") == 1, "scale_outs"), count(F.col("action") == -1, "scale_ins"))
+    per_target = probes.health_rows(probe_rows).groupBy(day("ts"), *probes.TARGET).agg(F.max(F.col("state") == "unhealthy").alias("unhealthy"))
+    probed = per_target.groupBy("day").agg(F.count("*").alias("targets"), count(F.col("unhealthy"), "unhealthy_targets"))
+    is_error = F.coalesce(logs.level(F.col("message")) == "ERROR", F.lit(False)).alias("is_error")
+    logged = events.select("event_id", day("ts"), is_error).distinct().groupBy("day").agg(F.count("*").alias("events"), count(F.col("is_error"), "errors"))
+    parts = [asked, samples.select(day("ts")).distinct(), scaled, probed, logged]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.filter("day is not null").groupBy("day").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPORT))
+
+
+def operations_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the service ran, day by day: requests, scaling alarms, unhealthy targets and logged errors."""
+    return daily_report(*(read_table(spark, root, t) for t in ("item_requests", "metric_samples", "probe_results", "log_events")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbusql.operators import inventory as inv
@@ -100,6 +100,10 @@ def subnet_zone_enumerate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _instance_name(idx: Column) -> Column:
+    return F.concat(F.lit("web-server-"), (idx + 1).cast("string"))
+
+
 def _instances(plans: DataFrame) -> DataFrame:
     return plans.select("*", F.explode(inv.indexes(F.col("instance_count"))).alias("idx"))
 
@@ -109,7 +113,7 @@ def instance_slot_assignment(spark: SparkSession, root: str) -> DataFrame:
     rows = _instances(_plans(spark, root))
     slot = inv.slot_of(F.col("idx"), F.col("zones"))
     return rows.select(
-        "plan_id", F.col("idx").cast("int"), F.concat(F.lit("web-server-"), (F.col("idx") + 1).cast("string")).alias("name"),
+        "plan_id", F.col("idx").cast("int"), _instance_name(F.col("idx")).alias("name"),
         F.get("zones", slot).alias("zone"),
     )
 
@@ -119,7 +123,7 @@ def instance_plan_expand(spark: SparkSession, root: str) -> DataFrame:
     rows = _instances(_plans(spark, root)).withColumn("slot", inv.slot_of(F.col("idx"), F.col("zones")))
     return rows.select(
         "plan_id", F.col("idx").cast("int"),
-        F.concat(F.lit("web-server-"), (F.col("idx") + 1).cast("string")).alias("name"),
+        _instance_name(F.col("idx")).alias("name"),
         "slot", F.get("zones", F.col("slot")).alias("zone"),
         F.when(F.col("slot").isNotNull(), subnet_name(F.col("slot"), F.col("map_public_ip"))).alias("subnet_name"),
         F.get("cidrs", F.col("slot")).alias("cidr"),
@@ -127,6 +131,27 @@ def instance_plan_expand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plan_drift(plans: DataFrame, resources: DataFrame) -> DataFrame:
+    """Planned against existing instances per network and name.
+
+    Plans of equal size in a network are counted before they are expanded.
+    Names are exact; existing instances without one share a row per network.
+    """
+    none = F.lit(0).cast("long")
+    sizes = plans.groupBy("vpc_id", "instance_count").agg(F.count("*").alias("plans"))
+    planned = _instances(sizes).select("vpc_id", _instance_name(F.col("idx")).alias("name"), F.col("plans").alias("planned"), none.alias("existing"))
+    existing = resources.filter(F.col("resource_kind") == "instance").select("vpc_id", "name", none.alias("planned"), F.lit(1).cast("long").alias("existing"))
+    both = planned.unionByName(existing).groupBy("vpc_id", "name").agg(F.sum("planned").alias("planned"), F.sum("existing").alias("existing"))
+    return both.select(
+        "*", F.greatest(F.col("planned") - F.col("existing"), none).alias("to_create"), F.greatest(F.col("existing") - F.col("planned"), none).alias("to_remove")
+    )
+
+
+def instance_plan_drift(spark: SparkSession, root: str) -> DataFrame:
+    """What the inventory lacks of the planned instances, and what no plan asks for."""
+    return plan_drift(_plans(spark, root), read_table(spark, root, "resources"))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) for jobs whose
 # result plain SQL states directly.
 OWNER_SUMMARY_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from nimbusql.operators import inventory as inv
 from nimbusql.operators.retention import apply_retention
+from nimbusql.plans import resources
 
 
 def test_wildcard_is_literal_except_star(spark):
@@ -51,3 +52,10 @@ def test_retention_boundary(spark):
     rows = [(1, cutoff), (2, cutoff - timedelta(microseconds=1))]
     df = spark.createDataFrame(rows, "id int, ts timestamp").withColumn("day", F.to_date("ts"))
     assert [r.id for r in apply_retention(df, "ts", "day", as_of, 30).collect()] == [1]
+
+
+def test_plan_drift_counts_both_sides(spark):
+    plans = spark.createDataFrame([("v", 2), ("v", 2), ("v", 1), ("w", 0), ("w", None)], "vpc_id string, instance_count int")
+    have = [("instance", "v", "web-server-2"), ("instance", "w", None), ("instance", "w", None), ("subnet", "v", "web-server-1")]
+    got = {tuple(r) for r in resources.plan_drift(plans, spark.createDataFrame(have, "resource_kind string, vpc_id string, name string")).collect()}
+    assert got == {("v", "web-server-1", 3, 0, 3, 0), ("v", "web-server-2", 2, 1, 1, 0), ("w", None, 0, 2, 0, 2)}

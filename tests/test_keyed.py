@@ -140,3 +140,27 @@ def test_typed_attribute_round_trip(spark, data_root):
     back = items.from_typed_attributes(items.typed_attributes(t))
     base = t.select("id", "name", "price", "category")
     assert back.exceptAll(base).count() == 0 and base.exceptAll(back).count() == 0
+
+
+def test_unconditional_writes_leave_the_table_of_the_replay(spark, data_root):
+    table, requests = (spark.read.parquet(f"{data_root}/{t}.parquet") for t in ("item_table", "item_requests"))
+    written, responses = keyed.write_items(table, requests)
+    replayed = keyed.apply_requests(table, requests).snapshot
+    assert written.exceptAll(replayed).count() == 0 and replayed.exceptAll(written).count() == 0
+    assert {tuple(r) for r in responses.select("method", "status").distinct().collect()} == {("POST", 201), ("POST", 500), ("DELETE", 200), ("DELETE", 500)}
+
+
+def test_daily_stock_follows_arrival_but_keeps_sequence(spark):
+    put = lambda price, category: json.dumps({"name": "n", "price": price, "category": category})
+    day = timedelta(days=1)
+    rows = [
+        (5, "POST", "a", put(2, "x"), T0),
+        (4, "DELETE", "a", None, T0 + day),  # late: a newer request came first
+        (6, "POST", "b", put(1, "x"), T0 + 2 * day),
+        (7, "DELETE", "a", None, T0 + 2 * day),
+        (8, "DELETE", "b", None, T0 + 4 * day),
+    ]
+    table = spark.createDataFrame([("c", "n", None, None, T0)], TABLE_SCHEMA)
+    got = {(r["day"].day, r["category"], r["items"], r["priced"], r["avg_price"]) for r in items.daily_stock(table, spark.createDataFrame(rows, REQ_SCHEMA)).collect()}
+    prices = {1: 2, 2: 2, 3: 1, 4: 1}
+    assert got == {(d, None, 1, 0, None) for d in range(1, 6)} | {(d, "x", 1, 1, Decimal(p)) for d, p in prices.items()}

@@ -31,3 +31,18 @@ def test_scaling_respects_bounds_and_cooldown(spark):
     alarms = spark.createDataFrame(rows, "namespace string, cluster_name string, service_name string, period_start timestamp, rule string, action int")
     got = [(r.reason, r.capacity_after) for r in operations.scaling_decisions_from(alarms).orderBy("decided_at").collect()]
     assert got == [("applied", 2), ("cooldown", 2), ("applied", 3), ("applied", 4), ("at_bound", 4), ("at_bound", 4)]
+
+
+def test_daily_report_has_every_day_once(spark):
+    day = timedelta(days=1)
+    requests = [(1, "GET", "a", None, T0), (1, "GET", "a", None, T0), (2, "PUT", "a", None, T0 + day)]
+    samples = [("n", "MemoryUtilization", "c", "s", T0 + 3 * day, 5.0)]
+    probe_rows = [(i, "tg-web", "t", T0 + timedelta(seconds=30 * i), 500, 0.1) for i in range(9)]
+    events = [(1, T0, "ERROR made up"), (1, T0, "ERROR made up"), (2, T0, None)]
+    report = operations.daily_report(
+        spark.createDataFrame(requests, "seq long, method string, item_id string, body string, received_at timestamp"),
+        spark.createDataFrame(samples, "namespace string, metric_name string, cluster_name string, service_name string, ts timestamp, value double"),
+        spark.createDataFrame(probe_rows, "probe_id long, target_group string, target string, ts timestamp, status int, latency_s double"),
+        spark.createDataFrame(events, "event_id long, ts timestamp, message string"),
+    )
+    assert sorted((r["day"].day, *r[1:]) for r in report.collect()) == [(1, 1, 0, 0, 0, 1, 1, 2, 1), (2, 1, 1, 0, 0, 0, 0, 0, 0), (4, 0, 0, 0, 0, 0, 0, 0, 0)]
