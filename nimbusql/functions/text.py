@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 # quotes a field holds.
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
+# One CSV record per match, whatever line break ends it; line breaks within
+# quotes are data. The end of the text gives one more, empty match.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
+
 # A bare integer with no sign and no leading zero.
 PLAIN_INTEGER = r"^(0|[1-9][0-9]*)$"
 # A plain decimal number: digits with an optional fraction, no sign, no

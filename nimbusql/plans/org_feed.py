@@ -114,6 +114,23 @@ def org_catalog_read(spark: SparkSession, root: str) -> DataFrame:
     return catalog.with_underscored_names(df.select(*[_quote(c) for c in df.columns if c not in kept]))
 
 
+FILE_COLUMNS = ("index", "organization id", "name", "website", "country", "description", "founded", "industry", "number of employees", "ceo rating", "dt")
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl a folder of CSV files, register it as the feed's table and read its records by name.
+
+    ``index`` and ``ceo_rating`` are numbers, null where the field holds none;
+    columns that no file has are null.
+    """
+    result = catalog.crawl_files(spark, folder, DATABASE, TABLE)
+    df = catalog.read_catalog_text(spark, result.database, result.table)
+    rating = F.when(F.col("ceo rating").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col("ceo rating").try_cast("double"))
+    typed = {"index": parse_text(F.col("index"), "bigint", trim=False), "ceo rating": F.when(F.abs(rating) < float("inf"), rating)}
+    df = df.withColumns({c: F.lit(None).cast("string") for c in FILE_COLUMNS if c not in df.columns})
+    return df.select("file_path", "line_no", *(typed.get(c, F.col(_quote(c))).alias(underscored(c)) for c in FILE_COLUMNS))
+
+
 ETL_COLUMNS = [m.target for m in ORG_MAPPINGS]
 
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without its file system."""
+    hpath, fs = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     hpath, fs = _fs(spark, path)

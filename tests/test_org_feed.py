@@ -106,3 +106,16 @@ def test_column_profile_matches_pandas(spark, data_root):
         assert r.numeric == int(nn.str.fullmatch(r"[+-]?[0-9]+").sum())
         if len(nn):
             assert (r.min_len, r.max_len) == (nn.str.len().min(), nn.str.len().max())
+
+
+def test_folder_of_csv_files_is_read_by_name(spark, tmp_path):
+    first, second = tmp_path / "dt=2026-03-01" / "a b+c.csv", tmp_path / "late.csv"
+    first.parent.mkdir()
+    first.write_bytes(b'Index,Name,Ceo Rating\r\n007,"x, ""y""\r\nz",4.5\r\n\r\n1,too,many,fields\r\n2,last,n/a')
+    second.write_bytes(b" name ,INDEX\nb,-3\n")
+    rows = org_feed.read_feed_files(spark, str(tmp_path)).collect()
+    got = {(r["file_path"], r["line_no"], r["index"], r["name"], r["ceo_rating"], r["dt"]) for r in rows}
+    path = "dt=2026-03-01/a b+c.csv"
+    assert got == {(path, 2, 7, 'x, "y"\r\nz', 4.5, "2026-03-01"), (path, 5, 2, "last", None, "2026-03-01"), ("late.csv", 2, -3, "b", None, None)}
+    typed = dict(spark.table("org_report.org_feed").dtypes)
+    assert typed["name"] == "string" and len(rows) == 3
