@@ -95,18 +95,20 @@ def metric_late_samples(spark: SparkSession, root: str) -> DataFrame:
 def activity_sessions(samples: DataFrame, dims: list[str], gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions of samples no more than ``gap_s`` apart (inclusive).
 
-    A session ends ``gap_s`` after its last sample.
+    A session ends ``gap_s`` after its last sample. Samples are first joined
+    within each hour, so a busy series is spread over many tasks; only these
+    parts are then put in order per series.
     """
-    gap = f"{gap_s} seconds"
-    s = samples.groupBy(*dims, F.session_window("ts", gap).alias("w")).agg(
-        F.count(F.lit(1)).alias("samples"), F.max("ts").alias("last_ts")
-    )
-    return s.select(
-        *dims,
-        F.col("w.start").alias("session_start"),
-        shift(F.col("last_ts"), gap_s).alias("session_end"),
-        "samples",
+    hour = floor_to(F.col("ts"), 3600).alias("__hour")
+    parts = samples.groupBy(*dims, hour, F.session_window("ts", f"{gap_s} seconds").alias("__part")).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    order = Window.partitionBy(*dims).orderBy("first_ts")
+    silent = F.col("first_ts") > shift(F.lag("last_ts").over(order), gap_s)
+    numbered = parts.withColumn("__new", F.coalesce(silent, F.lit(True)).cast("int")).withColumn("__session", F.sum("__new").over(order))
+    return numbered.groupBy(*dims, "__session").agg(
+        F.min("first_ts").alias("session_start"), shift(F.max("last_ts"), gap_s).alias("session_end"), F.sum("samples").alias("samples")
+    ).drop("__session")
 
 
 def metric_outage_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Alarm and health-state rules against hand-made rows and sequential models."""
 
+import random
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -77,3 +78,23 @@ def _run_alarm_stream(spark, samples):
         alarms.start_alarm_stream(spark, stream, out, ckpt).awaitTermination()
     alarms.flush(spark, out)
     return alarms.emitted(spark, out)
+
+
+def test_sessions_span_hours_and_end_after_five_silent_minutes(spark):
+    rng = random.Random(3)
+    at, times = 0, {"a": [], "b": []}
+    for _ in range(400):
+        at += rng.choice([1_000_000, 200_000_000, 300_000_000, 300_000_001, 4_000_000_000])
+        times[rng.choice("ab")].append(at)
+    expected = set()
+    for name, micros in times.items():
+        sessions = []
+        for m in micros:
+            if sessions and m - sessions[-1][-1] <= 300_000_000:
+                sessions[-1].append(m)
+            else:
+                sessions.append([m])
+        expected |= {(name, T0 + timedelta(microseconds=s[0]), T0 + timedelta(microseconds=s[-1] + 300_000_000), len(s)) for s in sessions}
+    rows = [(name, T0 + timedelta(microseconds=m)) for name, micros in times.items() for m in micros]
+    got = metrics.activity_sessions(spark.createDataFrame(rows, "name string, ts timestamp"), ["name"])
+    assert {tuple(r) for r in got.collect()} == expected
