@@ -280,12 +280,18 @@ def org_employee_percentiles_approx(spark: SparkSession, root: str) -> DataFrame
 
 
 def org_resent_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files whose every data record repeats those of an earlier same-header file.
+    """Files whose every data record repeats those of an earlier same-header file."""
+    return resent_files(_lines(spark, root))
 
-    Candidates are found through each file's rarest record, so no file is
-    paired with every other file; each candidate is then checked exactly.
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each repeating file with the earliest file that holds all of its records.
+
+    Candidates are found through each file's rarest record, and of files with
+    equal records only the earliest can be an original; so copies aren't
+    paired with one another. Each candidate is then checked exactly. A file
+    without data records repeats any earlier one with its header.
     """
-    lines = _lines(spark, root)
     headers = landed.file_headers(lines).select("file_path", "landed_at", "header")
     data = lines.filter(F.col("line_no") > 1).select("file_path", F.sha2("text", 256).alias("h"))
     counts = data.groupBy("file_path").agg(F.count(F.lit(1)).alias("records"))
@@ -297,7 +303,10 @@ def org_resent_files(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("file_path", "header", "landed_at")
         .agg(F.min_by("h", F.struct("files", "h")).alias("h"))
     )
-    others = sets.select("header", "h", F.col("file_path").alias("original_path"), F.col("landed_at").alias("original_landed"))
+    digest = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("h")).alias("x"), F.sum(F.crc32(F.col("h").cast("binary"))).alias("y")]
+    contents = sets.groupBy("file_path", "header", "landed_at").agg(*digest)
+    originals = contents.groupBy("header", "n", "x", "y").agg(F.min_by("file_path", F.struct("landed_at", "file_path")).alias("file_path"))
+    others = sets.join(originals.select("file_path"), "file_path", "left_semi").select("header", "h", F.col("file_path").alias("original_path"), F.col("landed_at").alias("original_landed"))
     earlier = (F.col("original_landed") < F.col("landed_at")) | (
         (F.col("original_landed") == F.col("landed_at")) & (F.col("original_path") < F.col("file_path"))
     )
@@ -311,7 +320,10 @@ def org_resent_files(spark: SparkSession, root: str) -> DataFrame:
     )
     repeats = shared.join(sizes, "file_path").filter(F.col("shared") == F.col("distinct_records"))
     first = repeats.groupBy("file_path").agg(F.min_by("original_path", F.struct("original_landed", "original_path")).alias("original_path"))
-    return first.join(counts, "file_path").select("file_path", "original_path", F.col("records").cast("bigint"))
+    repeating = first.join(counts, "file_path").select("file_path", "original_path", F.col("records").cast("bigint"))
+    earliest = headers.groupBy("header").agg(F.min_by("file_path", F.struct("landed_at", "file_path")).alias("original_path"))
+    empty = headers.join(counts, "file_path", "left_anti").join(earliest, "header").filter("file_path <> original_path")
+    return repeating.unionByName(empty.select("file_path", "original_path", F.lit(0).cast("bigint").alias("records")))
 
 
 def org_column_profile(spark: SparkSession, root: str) -> DataFrame:

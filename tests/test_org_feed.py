@@ -119,3 +119,11 @@ def test_folder_of_csv_files_is_read_by_name(spark, tmp_path):
     assert got == {(path, 2, 7, 'x, "y"\r\nz', 4.5, "2026-03-01"), (path, 5, 2, "last", None, "2026-03-01"), ("late.csv", 2, -3, "b", None, None)}
     typed = dict(spark.table("org_report.org_feed").dtypes)
     assert typed["name"] == "string" and len(rows) == 3
+
+
+def test_resent_files_name_their_earliest_original(spark):
+    files = {"a": "12", "b": "12", "c": "1", "d": "", "e": "13", "f": "12", "g": "3"}
+    rows = [(path, i + 1, text, datetime(2026, 3, 1 + n)) for n, (path, records) in enumerate(files.items()) for i, text in enumerate(["id", *records])]
+    lines = spark.createDataFrame([*rows, ("z", 1, "other", datetime(2026, 3, 9))], "file_path string, line_no long, text string, landed_at timestamp")
+    got = {tuple(r) for r in org_feed.resent_files(lines).collect()}
+    assert got == {("b", "a", 2), ("c", "a", 1), ("d", "a", 0), ("f", "a", 2), ("g", "e", 1)}
