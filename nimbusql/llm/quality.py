@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop those that fail, then reject gutted texts.
 
 A line fails when it is a menu or table row, has no punctuated word, is
-littered with symbols or exclamation marks, or holds a stock phrase of web
-page furniture. A text is rejected when its failing lines held more than
+littered with symbols or exclamation marks, or consists in good part of stock
+phrases of web page furniture; prose that mentions one stays. A text is rejected when its failing lines held more than
 ``max_removed`` of its words, or when it is too short or repeats itself.
 """
 
@@ -27,6 +27,8 @@ BOILERPLATE = (
     "leave a comment", "log in to", "please wait while", "privacy policy", "read more", "share this", "sign up for",
     "skip to content", "subscribe to our", "terms of service", "terms of use", "this site uses cookies", "we use cookies",
 )
+#: Share of a line's words from which its stock phrases fail it.
+STOCK_SHARE = 0.25
 _STOCK = re.compile(b"|".join(re.escape(x.encode()) for x in BOILERPLATE))
 
 _SYMBOL = np.zeros(256, bool)
@@ -98,9 +100,12 @@ def _judge(texts: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray]]:
         | (4 * per_line(symbols) > n)
         | (4 * per_line(shouts) > n) & (per_line(shouts) > 2)
     )
-    for found in _STOCK.finditer(_LOWER[data].tobytes()):
-        k = np.searchsorted(line_start, found.start(), "right") - 1
-        fails[k] |= found.end() <= line_end[k]
+    # A stock phrase holds no line feed; one that reaches beyond its line lies across two texts.
+    found = np.array([x.span() for x in _STOCK.finditer(_LOWER[data].tobytes())], np.int64).reshape(-1, 2)
+    line = np.searchsorted(line_start, found[:, 0], "right") - 1
+    whole = found[:, 1] <= line_end[line]
+    stock = np.bincount(line[whole], np.diff(np.searchsorted(starts, found[whole]))[:, 0], len(fails))
+    fails |= has_words & (stock >= STOCK_SHARE * n)
 
     # Equal lines and equal windows of three words within one text.
     keys = ta.span_hashes(prefix, line_start[has_words], line_end[has_words]) ^ ta.mix(doc_of_line[has_words].astype(np.uint64))
