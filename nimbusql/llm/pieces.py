@@ -2,9 +2,9 @@
 
 Works with a trained SentencePiece model of the merge type. Encoding merges
 neighbouring symbols, best score first; every candidate merge is skipped with
-probability ``dropout``, decided by a hash keyed by the seed, the word and the
-candidate's place. Runs therefore agree, seeds and occurrences of a word vary,
-and every segmentation decodes to the same text.
+probability ``dropout``, decided by a hash keyed by the seed, the document, the
+word's place and the candidate's place. Runs therefore agree, every occurrence
+of a word has draws of its own, and every segmentation decodes to the same text.
 """
 
 from __future__ import annotations
@@ -70,11 +70,19 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         fits = self.pairs[at] == pair
         if dropout:
-            place = sum(p.astype(np.uint64) << np.uint64(s) for p, s in zip(places, (0, 21, 42), strict=True))
-            fits &= (ta.mix(ta.mix(place) + keys) >> np.uint64(11)).astype(float) >= dropout * 2.0**53
+            fits &= ~_skipped(_place(*places), keys, dropout)
         return np.where(fits, self.ranks[at], _NEVER), self.merged[at]
 
 
+def _place(start: np.ndarray, divided: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return start.astype(np.uint64) | divided.astype(np.uint64) << np.uint64(21) | end.astype(np.uint64) << np.uint64(42)
+
+
+def _skipped(places: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the candidate merges at these places of the words with these keys are skipped."""
+    return ta.mix(ta.mix(places) + keys) >> np.uint64(11) < np.uint64(dropout * 2.0**53)
+
+
 def _joined(parts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
 
@@ -111,11 +119,14 @@ def merge_word(vocab: Vocabulary, symbols: np.ndarray, key: int, dropout: float)
     return np.array([s for s in symbols if s is not None], np.int32)
 
 
-def merge_words(vocab: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+def merge_words(
+    vocab: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float, steps: list[tuple[np.ndarray, np.ndarray]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`merge_word` for many short words: one row of ``symbols`` each, of which ``lengths`` count.
 
     Every pass carries out the best candidate of every word that has one.
-    Returns the pieces of all words, end to end, and their number in each.
+    Returns the pieces of all words, end to end, and their number in each. The
+    rows and places of the merges carried out are added to ``steps``.
     """
     rows, width = symbols.shape
     # A slot holds the symbol that starts there. One empty slot at the end of each row spares checks.
@@ -137,6 +148,8 @@ def merge_words(vocab: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, key
         base = at - best
         gone = flat_after[at]
         end = flat_after[base + gone]
+        if steps is not None:
+            steps.append((row, _place(best, gone, end)))
         flat[at], flat_after[at], flat_before[base + end] = flat_merged[at], end, best
         alive[row, gone], flat_ranks[base + gone] = False, _NEVER
         flat_ranks[at], flat_merged[at] = vocab.candidates(flat[at], flat[base + end], keys[row], (best, end, flat_after[base + end]), dropout)
@@ -154,19 +167,23 @@ def _gather(data: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np
     return data[np.repeat(bounds[which] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
-def _distinct_words(vocab: Vocabulary, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces of every word, end to end, and each word's bounds."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(lengths)
-    flat = vocab.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-    parts, low = [], 0
+def _merge_all(vocab: Vocabulary, flat: np.ndarray, bounds: np.ndarray, keys: np.ndarray, dropout: float, steps: list[tuple[np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of every word, end to end, and each word's bounds; the words' symbols lie in ``flat``.
+
+    ``steps`` gets the merges of words of up to ``_WIDTHS[-1]`` symbols.
+    """
+    lengths = np.diff(bounds)
+    parts, low = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
     for width in _WIDTHS:
         at = np.flatnonzero((lengths > low) & (lengths <= width))
         low = width
-        grid = flat[np.minimum((ends - lengths)[at][:, None] + np.arange(width), len(flat) - 1)]
-        parts.append((at, *merge_words(vocab, grid, lengths[at], keys[at], dropout)))
+        if len(at):
+            grid, own = flat[np.minimum(bounds[at][:, None] + np.arange(width), len(flat) - 1)], []
+            parts.append((at, *merge_words(vocab, grid, lengths[at], keys[at], dropout, None if steps is None else own)))
+            if steps is not None:
+                steps += [(at[row], places) for row, places in own]
     for i in np.flatnonzero(lengths > low):
-        pieces = merge_word(vocab, flat[ends[i] - lengths[i] : ends[i]], int(keys[i]), dropout)
+        pieces = merge_word(vocab, flat[bounds[i] : bounds[i + 1]], int(keys[i]), dropout)
         parts.append(([i], pieces, [len(pieces)]))
     order, pieces, sizes = (np.concatenate([part[k] for part in parts]) for k in range(3))
     # Back from the order of lengths to that of the words.
@@ -183,16 +200,16 @@ def _distinct_words(vocab: Vocabulary, words: list[str], keys: np.ndarray, dropo
     return pieces, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def encode_texts(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout: float = 0.1, variants: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts, end to end, and each text's bounds.
 
-    ``keys`` has a number for each text. With it, a word's place picks one of
-    ``variants`` segmentations of the word.
+    ``keys`` has a number for each text. With it and a word's place in the text,
+    the word's merges are drawn.
     """
     data, offsets = ta.utf8(texts)
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    # No piece spans words, so each is encoded once. A word owns the spaces before it; line feeds stand alone.
+    # No piece spans words, so each is encoded alone. A word owns the spaces before it; line feeds stand alone.
     cut = np.zeros(len(data), bool)
     cut[1:] = (data[1:] == 32) & (data[:-1] != 32) | (data[1:] == 10) | (data[:-1] == 10)
     heads = np.unique(offsets[:-1][np.diff(offsets) > 0])
@@ -202,14 +219,35 @@ def encode_texts(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout:
     bounds = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     opens = np.isin(starts, heads, assume_unique=True)
-    place = ta.mix(keys.astype(np.uint64)[text] + np.arange(len(starts)).astype(np.uint64) - bounds[:-1][text].astype(np.uint64))
-    variant = place % np.uint64(variants if dropout else 1)
-    word_keys = ta.mix(ta.span_hashes(ta.prefix_hashes(data), starts, ends) + (variant * np.uint64(2) + opens.astype(np.uint64)))
-    distinct, first, which = np.unique(word_keys, return_index=True, return_inverse=True)
+    word_keys = ta.mix(keys.astype(np.uint64)[text] + np.arange(len(starts)).astype(np.uint64) - bounds[:-1][text].astype(np.uint64))
+    _, first, which = np.unique(ta.mix(ta.span_hashes(ta.prefix_hashes(data), starts, ends) + opens.astype(np.uint64)), return_index=True, return_inverse=True)
     raw = data.tobytes()
     words = [(" " if o else "") + raw[s:e].decode() for o, s, e in zip(opens[first].tolist(), starts[first].tolist(), ends[first].tolist(), strict=True)]
-    pieces, at = _gather(*_distinct_words(vocab, words, distinct, dropout), which)
-    return pieces, at[bounds]
+    flat = vocab.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+    at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
+    pieces, ends = _merge_words_of_texts(vocab, flat, at, which, word_keys, dropout)
+    return pieces, ends[bounds]
+
+
+def _merge_words_of_texts(vocab: Vocabulary, flat: np.ndarray, bounds: np.ndarray, which: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of the distinct words ``which``, each with draws by its own key.
+
+    Words are first merged without draws, once each. That holds wherever none
+    of these merges is skipped; everywhere else the word is merged anew.
+    """
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    pieces, ends = _merge_all(vocab, flat, bounds, np.zeros(len(bounds) - 1, np.uint64), 0, steps if dropout else None)
+    if dropout:
+        long = np.diff(bounds) > _WIDTHS[-1]
+        rows, places = (np.concatenate([np.zeros(0, t), *(s[k] for s in steps)]) for k, t in ((0, np.int64), (1, np.uint64)))
+        order = np.argsort(rows, kind="stable")
+        places, at = _gather(places[order], np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(long)))]), which)
+        anew = np.flatnonzero(long[which] | (ta.totals(_skipped(places, np.repeat(keys, np.diff(at)), dropout), at) > 0))
+        again, again_ends = _merge_all(vocab, *_gather(flat, bounds, which[anew]), keys[anew], dropout)
+        which = which.copy()
+        which[anew] = len(long) + np.arange(len(anew))
+        pieces, ends = np.concatenate([pieces, again]), np.concatenate([ends, ends[-1] + again_ends[1:]])
+    return _gather(pieces, ends, which)
 
 
 def decode_texts(vocab: Vocabulary, pieces: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +259,7 @@ def decode_texts(vocab: Vocabulary, pieces: np.ndarray, bounds: np.ndarray) -> t
     return np.delete(data, offsets[:-1][filled]), offsets - np.concatenate([[0], np.cumsum(filled)])
 
 
-def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``doc_id, n_pieces, pieces`` and ``lossless``: whether they decode to the very text.
 
     A null or empty text has no pieces.
@@ -232,7 +270,7 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, v
         vocab = vocabulary(model)
         for batch in ta.slices(batches, size=_SLICE):
             data, offsets = ta.utf8(batch["text"])
-            pieces, bounds = encode_texts(vocab, batch["text"], batch["key"].to_numpy(), dropout, variants)
+            pieces, bounds = encode_texts(vocab, batch["text"], batch["key"].to_numpy(), dropout)
             back, at = decode_texts(vocab, pieces, bounds)
             same = np.diff(at) == np.diff(offsets)
             if same.all():

@@ -1,6 +1,7 @@
 """Pieces, languages and top scores: round trips, held-out accuracy and brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,17 @@ def test_dropout_varies_pieces_and_decodes_losslessly(spark, model):
     assert all(r["lossless"] for r in runs[0].collect())
 
 
+def test_every_occurrence_of_a_word_has_draws_of_its_own(model):
+    vocab, n = pieces.vocabulary(model), 2000
+    got, bounds = pieces.encode_texts(vocab, pa.array(["international"] * n + [" ".join(["throughout"] * n)]), np.arange(n + 1), 0.3)
+    alone = Counter(tuple(got[a:b].tolist()) for a, b in zip(bounds[:n], bounds[1:], strict=False))
+    starts = np.flatnonzero([vocab.data[vocab.bounds[i]] == 32 for i in got[bounds[n] :]])
+    within = Counter(tuple(x.tolist()) for x in np.split(got[bounds[n] :], starts[1:]))
+    assert within.total() == n and len(alone) > 30 and len(within) > 30
+    symbols = vocab.symbols[[ord(c) for c in " international"]]
+    assert alone.keys() <= {tuple(pieces.merge_word(vocab, symbols, int(k), 0.3).tolist()) for k in pieces.ta.mix(np.arange(n, dtype=np.uint64))}
+
+
 def test_words_merged_together_and_alone_agree(model):
     vocab, rng = pieces.vocabulary(model), np.random.default_rng(0)
     for word in (" throughout", " international", " a", "éa", " mississippi"):
