@@ -1,9 +1,9 @@
 """Detect licence notices with ordered signature rules.
 
-Each licence family below is a hand-written name pattern; with the phrases in
-which notices mention a licence it makes several hundred signature rules. A
-rule runs only on texts that hold its keywords. Where detections overlap, the
-rule of higher priority stands and those that lie within it are dropped.
+A licence shows by its name, by its SPDX identifier, by the standard header of
+files under it, or by its own text. Phrases around a name only make a detection
+surer. A rule runs only on texts that hold its keywords. Where detections
+overlap, the surer one stands and those that lie within it are dropped.
 """
 
 from __future__ import annotations
@@ -97,8 +97,79 @@ GENERAL = (
     ("proprietary", "proprietary", r"proprietary and confidential|confidential and proprietary", 0.9),
 )
 
-#: One of these is part of every detection.
-GATES = ("licen", "rights reserved", "copyright", "proprietary", "cc by", "cc-by", "cc0", "gpl", "creative commons", "public domain", "apache", "cecill", "bsd")
+#: Label, keyword and pattern of standard headers and of sentences from the licences themselves.
+SIGNATURES = (
+    ("afl-3.0", "academic free", r"this academic free licen[sc]e \(the .license.\) applies to any original work"),
+    ("agpl-3.0", "affero", r"under the terms of the gnu affero general public license(?:,? version 3)? as published by the free software foundation"),
+    ("agpl-3.0", "affero", r"the gnu affero general public license is a free, copyleft license"),
+    ("apache-1.1", "redistribution and use", r"redistribution and use in source and binary forms.{0,1500}?this product includes software developed by the apache software foundation"),
+    ("apache-2.0", "apache.org/licenses", r"(?:you may not use this file except in compliance with the license\. you may obtain a copy of the license at )?(?:https?://)?(?:www\.)?apache\.org/licenses/license-2\.0"),
+    ("apache-2.0", "each contributor hereby grants", r"each contributor hereby grants to you a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"),
+    ("artistic-2.0", "given free software package", r"this license establishes the terms under which a given free software package may be copied"),
+    ("blueoak-1.0.0", "as much permission", r"this license gives everyone as much permission to work with this software as possible"),
+    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms.{0,900}?provided with the distribution\. this software is provided"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms.{0,1500}?may (?:not )?be used to endorse or promote products"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    ("busl-1.1", "non-production use", r"redistribute, and make non-production use of the licensed work"),
+    ("cc-by-nc-nd", "creative", r"creative ?commons(?:\.org/licenses/by-nc-nd| attribution[ -]non-?commercial[ -]no-?deriv(?:ative|ative work)?s)"),
+    ("cc-by-nc-sa", "creative", r"creative ?commons(?:\.org/licenses/by-nc-sa| attribution[ -]non-?commercial[ -]share[ -]?alike)"),
+    ("cc-by-nc", "creative", r"creative ?commons(?:\.org/licenses/by-nc(?!-)| attribution[ -]non-?commercial(?![ -](?:no-?deriv|share)))"),
+    ("cc-by-nd", "creative", r"creative ?commons(?:\.org/licenses/by-nd| attribution[ -]no-?deriv(?:ative|ative work)?s)"),
+    ("cc-by-sa", "creative", r"creative ?commons(?:\.org/licenses/by-sa| attribution[ -]share[ -]?alike)"),
+    ("cc-by-3.0", "creativecommons", r"creativecommons\.org/licenses/by/3\.0"),
+    ("cc-by-4.0", "creativecommons", r"creativecommons\.org/licenses/by/4\.0"),
+    ("cc0-1.0", "creativecommons", r"creativecommons\.org/publicdomain/zero"),
+    ("cc0-1.0", "affirmer", r"affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives"),
+    ("cddl-1.0", "common development", r"subject to the terms of the common development and distribution license"),
+    ("cecill-2.1", "french law", r"governed by the cecill license under french law"),
+    ("ecl-2.0", "educational community", r"licensed under the educational community license, version 2\.0"),
+    ("epl-2.0", "eclipse", r"this program and the accompanying materials are made available under the terms of the eclipse public license(?: v(?:ersion)?)? ?2\.0"),
+    ("epl-2.0", "eclipse", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("eupl-1.2", "eupl", r"licensed under the eupl"),
+    ("gfdl-1.3", "documentation", r"permission is granted to copy, distribute and/or modify this document under the terms of the gnu free documentation license"),
+    ("gpl-2.0", "general public", r"under the terms of the gnu general public license(?: version 2)? as published by the free software foundation(?:[;,] (?:either )?version 2)?(?![;,] (?:either )?version 3)"),
+    ("gpl-2.0", "take away your freedom", r"the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3.0", "general public", r"under the terms of the gnu general public license as published by the free software foundation[;,] (?:either )?version 3"),
+    ("gpl-3.0", "general public", r"the gnu general public license is a free, copyleft license"),
+    ("isc", "with or without fee", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl-2.1", "lesser", r"under the terms of the gnu lesser general public license as published by the free software foundation[;,] (?:either )?version 2\.1"),
+    ("lgpl-3.0", "lesser", r"under the terms of the gnu lesser general public license as published by the free software foundation[;,] (?:either )?version 3"),
+    ("lgpl-3.0", "lesser", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("lppl-1.3c", "latex", r"distributed and/or modified under the conditions of the latex project public license"),
+    ("mit-0", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.{0,350}?is furnished to do so\. the software is provided"),
+    ("mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public license version 1\.1"),
+    ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license, v\. 2\.0"),
+    ("ms-pl", "accompanying software", r"this license governs use of the accompanying software\. if you use the software, you accept this license"),
+    ("mulanpsl-2.0", "mulan", r"according to the terms and conditions of the mulan psl v2"),
+    ("ncsa", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.{0,80}?to deal with the software"),
+    ("odbl-1.0", "opendatacommons", r"opendatacommons\.org/licenses/odbl"),
+    ("ofl-1.1", "font software", r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software"),
+    ("osl-3.0", "open software", r"this open software licen[sc]e \(the .license.\) applies to any original work"),
+    ("postgresql", "without a written agreement", r"for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("psf-2.0", "python software", r"this license agreement is between the python software foundation"),
+    ("public-domain", "disclaims copyright", r"the authors? disclaims copyright to this source code"),
+    ("sspl-1.0", "third parties as a service", r"make the functionality of the program or a modified version available to third parties as a service"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("upl-1.0", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software, associated documentation and/or data"),
+    ("w3c", "without fee or royalty", r"with or without modification, for any purpose and without fee or royalty is hereby granted"),
+    ("wtfpl", "you just do what", r"you just do what the f\w+ you want to"),
+    ("zlib", "as-is", r"this software is provided .as-is., without any express or implied warranty\. in no event will the authors be held liable"),
+    ("zpl-2.1", "zope", r"subject to the provisions of the zope public license"),
+)
+
+#: Beginnings that several licences share, with the label of the most common one or of all; longer signatures overrule them.
+OPENINGS = (
+    ("mit", "hereby granted", r"permission is hereby granted, free of charge(?:, to any person obtaining a copy of this software and associated documentation files)?"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+)
+
+#: An SPDX expression: identifiers joined by operators, some in brackets.
+SPDX = re.compile(r"spdx-licen[sc]e-identifier: ?(\(*[a-z0-9.+-]+\)*(?: (?:and|or|with) \(*[a-z0-9.+-]+\)*)*)")
+_SPDX_ID = re.compile(r"(?<!with )(?<![a-z0-9.+-])(?!(?:and|or|with) )[a-z0-9][a-z0-9.+-]*")
+#: What identifiers have beyond the labels: later versions, and versions of the restricted Creative Commons licences.
+_SPDX_REST = re.compile(r"(?:-only|-or-later|\+)?[.-]*$|(?<=^cc-by-n[cd])-\d.*|(?<=^cc-by-sa)-\d.*|(?<=^cc-by-nc-[ns][da])-\d.*")
+#: Marks of comments and quotes, which stand between the words of a notice that is wrapped over lines.
+_MARKS = frozenset("* ** # ## // /// /* /** */ ; ;; -- % %% > | !".split())
 
 
 class Rule(NamedTuple):
@@ -123,18 +194,30 @@ def signature_rules() -> tuple[Rule, ...]:
         for word, notice, confidence in NOTICES
         for label, keyword, name in FAMILIES
     ]
-    general = [Rule(label, (keyword,), re.compile(pattern), confidence) for label, keyword, pattern, confidence in GENERAL]
+    own = [(*x, 0.97) for x in SIGNATURES] + [(*x, 0.9) for x in OPENINGS]
+    general = [Rule(label, (keyword,), re.compile(pattern), confidence) for label, keyword, pattern, confidence in (*own, *GENERAL)]
     return tuple(sorted(named + general, key=lambda r: -r.confidence))
 
 
+@lru_cache(maxsize=1)
+def _keywords() -> tuple[str, ...]:
+    return tuple(sorted({k for rule in signature_rules() for k in rule.keywords}))
+
+
 def detect_licenses(text: str) -> list[Detection]:
-    """The notices of one text in lower case; none lies within another."""
-    if not any(gate in text for gate in GATES):
-        return []
+    """The notices of one text in lower case; none lies within another.
+
+    Places count in the text without marks of comments and with single spaces.
+    """
+    text = " ".join([word for word in text.split() if word not in _MARKS])
+    present = {k for k in _keywords() if k in text}
     found = []
-    for priority, rule in enumerate(signature_rules()):
-        if all(k in text for k in rule.keywords):
+    for priority, rule in enumerate(signature_rules() if present - {""} else ()):
+        if present.issuperset(rule.keywords):
             found += [(m.start(), m.end(), priority, rule) for m in rule.pattern.finditer(text)]
+    for m in SPDX.finditer(text) if "spdx" in present else ():
+        for x in _SPDX_ID.finditer(text, *m.span(1)):
+            found.append((*x.span(), -1, Rule(_SPDX_REST.sub("", x.group()), (), SPDX, 1.0)))
     # Sure rules first, and of equally sure ones the longest; the earlier rule breaks ties.
     found.sort(key=lambda f: (-f[3].confidence, f[0] - f[1], f[2], f[0]))
     kept: list[Detection] = []
