@@ -23,10 +23,11 @@ from nimbusql.sources.tables import read_table
 #: Phrases whose every occurrence counts, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label, keyword and name pattern of each licence family, in lower case.
+#: Label, keyword and name pattern of each licence family, in lower case. Whatever a pattern matches holds its keyword.
 FAMILIES = (
     ("afl-3.0", "academic free", r"academic free licen[sc]e(?:,? v(?:ersion )?3(?:\.0)?)?"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e|agpl(?:[ -]?v?3(?:\.0)?)?"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e"),
+    ("agpl-3.0", "agpl", r"agpl(?:[ -]?v?3(?:\.0)?)?"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e,? (?:version |v)?1\.1"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e(?:,? (?:version |v)?2(?:\.0)?)?|apache[ -]2(?:\.0)?"),
     ("artistic-2.0", "artistic", r"artistic licen[sc]e(?: (?:version )?2(?:\.0)?)?"),
@@ -35,7 +36,8 @@ FAMILIES = (
     ("bsd-3-clause", "bsd", r"(?:(?:new|modified|revised|3-clause|three-clause) )?bsd licen[sc]e|bsd[ -]3[ -]clause(?: licen[sc]e)?"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e"),
     ("busl-1.1", "business source", r"business source licen[sc]e"),
-    ("cc-by-3.0", "cc", r"cc[ -]by[ -]3\.0|creative commons attribution 3\.0"),
+    ("cc-by-3.0", "cc", r"cc[ -]by[ -]3\.0"),
+    ("cc-by-3.0", "attribution", r"creative commons attribution 3\.0(?: international| unported)?(?: licen[sc]e)?"),
     ("cc-by-4.0", "cc", r"cc[ -]by[ -]4\.0"),
     ("cc-by-nc", "cc", r"cc[ -]by[ -]nc(?:[ -]\d\.\d)?"),
     ("cc-by-nc-nd", "cc", r"cc[ -]by[ -]nc[ -]nd(?:[ -]\d\.\d)?"),
@@ -84,7 +86,7 @@ FAMILIES = (
 #: Phrases around a name, from the surest to the barest: keyword, pattern with the name at NAME, confidence.
 NOTICES = (
     ("spdx", r"spdx-licen[sc]e-identifier:\s*NAME", 1.0),
-    ("licen", r"(?:re-?)?(?:licen[sc]ed|released|distributed|published|available|made available) under (?:the )?(?:terms of (?:the )?)?NAME", 0.95),
+    ("under", r"(?:re-?)?(?:licen[sc]ed|released|distributed|published|available|made available) under (?:the )?(?:terms of (?:the )?)?NAME", 0.95),
     ("subject to", r"subject to (?:the )?(?:terms of (?:the )?)?NAME", 0.85),
     ("under", r"under (?:the )?(?:terms of (?:the )?)?NAME", 0.8),
     ("", r"NAME", 0.5),
