@@ -3,7 +3,8 @@
 A pattern rule names the literal tokens that every URL it matches must hold.
 It is filed under the one that is rarest in the URLs at hand. A URL's own
 tokens fetch the few rules filed under them, and only those run their regular
-expressions, so the cost of a URL does not grow with the number of rules.
+expressions, so the cost of a URL does not grow with the number of such rules.
+The few rules that imply no whole token run on every URL.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from nimbusql.sources.tables import read_table
 
 @dataclass(frozen=True)
 class PatternRule:
-    """``pattern`` is searched in the lower-cased URL; ``tokens`` are runs of letters and digits that every match implies."""
+    """``pattern`` is searched in the lower-cased URL; ``tokens`` are whole runs of letters and digits that every match implies, if any."""
 
     pattern: str
     tokens: tuple[str, ...]
@@ -42,10 +43,12 @@ PATTERN_RULES = (
     PatternRule(r"://[^/]*\bonline-pharmacy\b", ("online", "pharmacy")),
     PatternRule(r"://[^/]*\bpayday-loans?\b", ("payday",)),
     PatternRule(r"://[^/]*\bads-track(?:er|ing)?\b", ("ads",)),
-    PatternRule(r"://ads?\d*\.", ("ads",)),
+    PatternRule(r"://ad\.", ("ad",)),
+    PatternRule(r"://ads\.", ("ads",)),
+    PatternRule(r"://ads?\d+\.", ()),
     PatternRule(r"://[^/]*\bspam-farm\b", ("spam", "farm")),
     PatternRule(r"://[^/]*\blink-farm\b", ("link", "farm")),
-    PatternRule(r"://[^/]+/(?:.*/)?wp-login\.php", ("wp", "login", "php")),
+    PatternRule(r"://[^/]+/(?:.*/)?wp-login\.php", ("wp", "login")),
     PatternRule(r"://[^/]+/(?:.*/)?shopping-cart(?:/|$)", ("shopping", "cart")),
 )
 
@@ -54,10 +57,10 @@ VERDICT = "rule string, verdict string, pattern string"
 
 
 def index_rules(rules: Sequence[PatternRule], counts: Mapping[str, int]) -> dict[str, list[int]]:
-    """Rule numbers by the token of theirs that ``counts`` has least often."""
+    """Rule numbers by the token of theirs that ``counts`` has least often; those without tokens are under the empty one."""
     index = defaultdict(list)
     for i, rule in enumerate(rules):
-        index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t))].append(i)
+        index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")].append(i)
     return dict(index)
 
 
@@ -98,7 +101,7 @@ def judge_urls(pages: DataFrame, host_rules: Mapping[str, str] = HOST_RULES, pat
                 out.append((rule, host_rules[rule], None))
                 continue
             lower = (u or "").lower()
-            candidates = sorted({i for t in set(token.findall(lower)) for i in index.get(t, ())})
+            candidates = sorted({i for t in {"", *token.findall(lower)} for i in index.get(t, ())})
             hit = next((i for i in candidates if compiled[i].search(lower)), None)
             out.append((None, "allow", None) if hit is None else (None, pattern_rules[hit].verdict, pattern_rules[hit].pattern))
         return pd.DataFrame(out, columns=["rule", "verdict", "pattern"])
