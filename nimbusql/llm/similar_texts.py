@@ -1,10 +1,10 @@
-"""Join texts that share most of their word runs, through a forest of signature tries.
+"""Join texts that share most of their word runs, found by MinHash bands.
 
 A text is the set of its runs of five words. Its MinHash signature is cut into
-labels, one for each tree of the forest; sorted labels form a trie, and texts
-with similar sets share long prefixes. Prefixes start at full length and are
-shortened until a pair at the wanted similarity meets in some tree with the
-target probability. Texts that meet are then compared exactly, in blocks.
+bands of equal length, each hashed into one key, and texts with an equal key
+meet. The length is the longest with which a pair at the wanted similarity
+meets in some band with the target probability. Texts that meet are then
+compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def _sequence_keys(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
 
 def signatures(docs: DataFrame, prefix: int, trees: int = TREES, run: int = RUN) -> DataFrame:
-    """``doc_id``, keys ``k1, k2`` of its words, the number of ``runs`` and a trie ``prefixes`` key per tree; keys are null without words."""
+    """``doc_id``, keys ``k1, k2`` of its words, the number of ``runs`` and in ``prefixes`` a key per band; keys are null without words."""
     factors = ta.mix(np.arange(1, trees * prefix + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
