@@ -1,13 +1,14 @@
-"""Cut passages that occur elsewhere out of texts, by sorting suffixes block by block.
-
-Sorting every suffix of a corpus would move many times its size. A difference
-cover avoids that: of all suffixes only those at its positions are sorted
-first, by a short prefix. Two equal passages, however they lie, have a pair of
-cover positions at the same distance from their starts; so only suffixes near
-a cover position that ties with another can share ``length`` bytes. These are
-dealt into buckets by hash and each bucket is sorted on its own. A task holds
-one chunk of text or one bucket. Of texts that are equal as a whole, only the
-first deals its suffixes.
+"""Cut passages that occur elsewhere out of texts, by sorting hashes of windows near a difference cover.
+
+Sorting the window of ``length`` bytes at every position of a corpus would move
+many times its size. A difference cover avoids that: first only the positions
+in it are looked at, and hashes of a shorter stretch behind each are sorted.
+Two equal passages, however they lie, have a pair of cover positions at the
+same distance from their starts; so only windows near a cover position that
+ties with another can be equal. Their 64-bit hashes are dealt into buckets and
+each bucket is sorted on its own; equal hashes count as equal windows. A task
+holds one chunk of text or one bucket. Of texts that are equal as a whole, only
+the first deals its windows.
 """
 
 from __future__ import annotations
