@@ -106,8 +106,8 @@ def training_texts(conversations: DataFrame, budget: int = 2048, history: int =
 def read_turns(texts: DataFrame) -> DataFrame:
     """The conversations again, from ``text``, ``n_repeated`` and ``learn`` alone.
 
-    One row per part with its new ``turns`` (``role, text``) and ``learnt``,
-    the texts to learn from.
+    One row per part with its new ``turns`` (``role, text``), ``learnt``, the
+    texts to learn from, and ``chars``, the length of what was read.
     """
     # Every turn closes with END, which leaves an empty string behind the last one.
     turns = F.split("text", re.escape(END))
@@ -119,6 +119,7 @@ def read_turns(texts: DataFrame) -> DataFrame:
         "part",
         F.transform(new, lambda t: F.struct(unescape(role(t)).alias("role"), unescape(said(t)).alias("text"))).alias("turns"),
         F.transform("learn", lambda s: unescape(F.substring("text", s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")))).alias("learnt"),
+        F.length("text").alias("chars"),
     )
 
 
@@ -129,9 +130,8 @@ def digests(texts: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover the texts to learn from, end to end.
     """
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    read = read_turns(texts).select("conv_id", "part", F.size("turns").alias("n"), turns.alias("said"), F.array_join("learnt", "").alias("learnt"))
-    sizes = texts.select("conv_id", "part", F.length("text").alias("chars"))
-    parts = read.join(sizes, ["conv_id", "part"]).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("part", "n", "said", "learnt", "chars"))).alias("p"))
+    part = F.struct("part", F.size("turns").alias("n"), turns.alias("said"), F.array_join("learnt", "").alias("learnt"), "chars")
+    parts = read_turns(texts).groupBy("conv_id").agg(F.array_sort(F.collect_list(part)).alias("p"))
     total = lambda name: F.aggregate(f"p.{name}", F.lit(0).cast("long"), lambda s, n: s + n)
     learnt = F.array_join("p.learnt", "")
     return parts.select(
