@@ -9,7 +9,8 @@ summed over the shards.
 
 A phrase can only be frequent if its parts are, so shards report pairs of
 frequent words first, and longer phrases only where all pairs in them are
-frequent. Word numbers are global, so no count rests on a hash.
+frequent. Counts travel packed, a row for many phrases that are added up
+together. Word numbers are global, so no count rests on a hash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from nimbusql.sources.tables import read_table
 
 #: Words of all shards that one task builds at a time.
 SHARD_WORDS = 1 << 21
+#: Words of the whole corpus for each group of phrases that is added up at once.
+RANGE_WORDS = 1 << 19
 #: Bytes that end a piece of text: . , ; : ! ? and line feed to carriage return.
 ENDS = np.zeros(256, bool)
 ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -37,8 +40,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 SHARD = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("bwt", pa.binary())])
-FOUND = pa.schema([("shard", pa.int64()), ("slot", pa.int64()), ("phrase", pa.list_(pa.int64())), ("n", pa.int64())])
-FOUND_SQL = "shard long, slot long, phrase array<long>, n long"
+FOUND = pa.schema([("range", pa.int32()), ("width", pa.int32()), ("shard", pa.int64()), *((x, pa.binary()) for x in ("slots", "phrases", "counts"))])
+TOTAL = pa.schema([("shard", pa.int64()), ("slots", pa.binary()), ("phrases", pa.list_(pa.list_(pa.int64()))), ("counts", pa.list_(pa.int64()))])
+FOUND_SQL = "range int, width int, shard long, slots binary, phrases binary, counts binary"
+TOTAL_SQL = "shard long, slots binary, phrases array<array<long>>, counts array<long>"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, equal places of all numbers side by side."""
+    places = np.ascontiguousarray(numbers.astype(np.int64).ravel().view(np.uint8).reshape(-1, 8).T)
+    return places.nbytes.to_bytes(8, "little") + pa.compress(places, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    places = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, -1).T).view(np.int64).ravel()
 
 
 def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -108,10 +125,19 @@ class Intervals:
         place[slots] = np.arange(len(slots))
         self.rows, self.phrases, self.counts = place[self.rows], self.phrases[slots], self.counts[slots]
 
-    def table(self, shard: int) -> pa.Table:
+    def table(self, shard: int, ranges: int) -> pa.Table:
+        """All phrases, packed by the range that a hash of their words falls in."""
         n, width = self.phrases.shape
-        phrases = pa.ListArray.from_arrays(pa.array(np.arange(0, n * width + 1, width), pa.int32()), pa.array(self.phrases.ravel(), pa.int64()))
-        return pa.Table.from_arrays([pa.array(np.full(n, shard), pa.int64()), pa.array(np.arange(n)), phrases, pa.array(self.counts, pa.int64())], schema=FOUND)
+        mixed = np.zeros(n, np.uint64)
+        for column in self.phrases.T:
+            mixed = text_arrays.mix(mixed + column.astype(np.uint64) + np.uint64(1))
+        dealt = (mixed % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(dealt, kind="stable")
+        used, heads = np.unique(dealt[order], return_index=True)
+        groups = np.split(order, heads[1:]) if n else []
+        packed = ([pack(x[g]) for g in groups] for x in (np.arange(n), self.phrases, self.counts))
+        columns = [used, np.full(len(used), width), np.full(len(used), shard), *packed]
+        return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(columns, FOUND.types, strict=True)], schema=FOUND)
 
 
 def _shards(max_words: int):
@@ -124,7 +150,8 @@ def _shards(max_words: int):
             del size[lang]
             coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
             numbers = coded.indices.to_numpy()
-            row = [[lang], [coded.dictionary.cast(pa.string())], [np.bincount(numbers)], [last_column(numbers + 1, np.concatenate(last), max_words - 1).tobytes()]]
+            row = [[lang], [coded.dictionary.cast(pa.string())], [np.bincount(numbers)], [last_column(numbers + 1, np.concatenate(last), max_words - 1)]]
+            row[3] = [pack(row[3][0])]
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, SHARD.types, strict=True)], schema=SHARD)
 
         for batch in text_arrays.slices(batches):
@@ -142,38 +169,54 @@ def _shards(max_words: int):
     return build
 
 
-def _intervals(index: pa.Table, known: pa.Table) -> tuple[int, Intervals, np.ndarray]:
-    """A shard's single words, and the numbers of its frequent pairs."""
-    bwt = np.frombuffer(index["bwt"][0].as_buffer(), np.int32)
-    slots, words = known["slot"].to_numpy(), known["word_id"].to_numpy()
-    numbers = np.full(int(bwt.max()), -1)
-    single = words >= 0
-    numbers[slots[single]] = words[single]
-    return index["shard"][0].as_py(), Intervals(bwt, numbers), np.sort(slots[~single])
-
-
-def _pairs(index: pa.Table, known: pa.Table) -> pa.Table:
-    if not index.num_rows or not known.num_rows:
-        return FOUND.empty_table()
-    shard, phrases, _ = _intervals(index, known)
-    phrases.extend()
-    return phrases.table(shard)
-
+def _search(ranges: int, max_words: int = 2):
+    """Pairs of known words in a shard; with ``max_words``, longer phrases of known pairs instead."""
 
-def _longer(max_words: int):
-    def extend(index: pa.Table, known: pa.Table) -> pa.Table:
+    def search(index: pa.Table, known: pa.Table) -> pa.Table:
         if not index.num_rows or not known.num_rows:
             return FOUND.empty_table()
-        shard, phrases, pairs = _intervals(index, known)
+        bwt, shard = unpack(index["bwt"][0].as_py()).astype(np.int32), index["shard"][0].as_py()
+        words = known.filter(pc.is_valid(known["word_id"]))
+        numbers = np.full(int(bwt.max()), -1)
+        numbers[words["slot"].to_numpy()] = words["word_id"].to_numpy()
+        phrases = Intervals(bwt, numbers)
         phrases.extend()
-        phrases.keep(pairs)
+        if max_words == 2:
+            return phrases.table(shard, ranges)
+        pairs = [unpack(x) for x in known["slots"].drop_null().to_pylist()]
+        phrases.keep(np.sort(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64))
         found = []
         for _ in range(max_words - 2):
             phrases.extend()
-            found.append(phrases.table(shard))
-        return pa.concat_tables(found) if found else FOUND.empty_table()
+            found.append(phrases.table(shard, ranges))
+        return pa.concat_tables(found)
 
-    return extend
+    return search
+
+
+def _add_up(min_count: int):
+    """Phrases of one range that are frequent over all shards, and where each shard has them."""
+
+    def add(found: pa.Table) -> pa.Table:
+        width = found["width"][0].as_py()
+        slots, phrases, counts = ([unpack(x) for x in found[name].to_pylist()] for name in ("slots", "phrases", "counts"))
+        sizes = [len(x) for x in slots]
+        phrases, counts = np.concatenate(phrases).reshape(-1, width), np.concatenate(counts)
+        order = np.lexsort(phrases.T)
+        new = np.ones(len(order), bool)
+        new[1:] = (phrases[order[1:]] != phrases[order[:-1]]).any(axis=1)
+        heads = np.flatnonzero(new)
+        sums = np.add.reduceat(counts[order], heads)
+        often = np.zeros(len(order), bool)
+        often[order] = np.repeat(sums >= min_count, np.diff(np.append(heads, len(order))))
+        kept = order[heads[sums >= min_count]]
+        rows = [(None, None, phrases[kept].tolist(), sums[sums >= min_count].tolist())]
+        for shard, there, held in zip(found["shard"].to_pylist(), slots, np.split(often, np.cumsum(sizes)[:-1]), strict=True):
+            if held.any():
+                rows.append((shard, pack(there[held]), None, None))
+        return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), TOTAL.types, strict=True)], schema=TOTAL)
+
+    return add
 
 
 def frequent_phrases(docs: DataFrame, folder: str, max_words: int = 5, min_count: int = 100) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -193,20 +236,26 @@ def frequent_phrases(docs: DataFrame, folder: str, max_words: int = 5, min_count
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     built = texts.mapInArrow(_shards(max_words), "lang string, words array<string>, counts array<long>, bwt binary")
     shards = kept(built.withColumn("shard", F.monotonically_increasing_id()), "shards")
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "w")).select("shard", "lang", "slot", "w.words", "w.counts")
     totals = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n)).alias("n"))
-    counted = words.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).filter(F.col("n") >= min_count)
-    frequent = kept(counted.withColumn("word_id", F.monotonically_increasing_id()), "words")
+    ranges = 1 + (totals.agg(F.sum("n")).head()[0] or 0) // RANGE_WORDS
+
+    # One row for every word of every shard; the first of a word's rows gives its number.
+    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "w"))
+    words = words.select("shard", "lang", F.col("slot").cast("long"), F.col("w.words").alias("word"), "w.counts", F.monotonically_increasing_id().alias("row"))
+    everywhere = Window.partitionBy("lang", "word")
+    words = words.withColumn("n", F.sum("counts").over(everywhere)).withColumn("word_id", F.min("row").over(everywhere)).filter(F.col("n") >= min_count)
+    words = kept(words.select("shard", "slot", "word_id", "lang", F.when(F.col("row") == F.col("word_id"), F.col("word")).alias("word"), "n"), "words")
 
     index = shards.select("shard", "bwt").groupBy("shard")
-    single = words.join(frequent.select("lang", F.col("word").alias("words"), "word_id"), ["lang", "words"]).select("shard", F.col("slot").cast("long"), "word_id")
-    single = kept(single, "word-slots")
-    pairs = kept(index.cogroup(single.groupBy("shard")).applyInArrow(_pairs, FOUND_SQL), "pairs")
-    total = lambda found: found.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    often = kept(total(pairs), "frequent-pairs")
-    known = single.union(pairs.join(often.select("phrase"), "phrase").select("shard", "slot", F.lit(-1).cast("long")))
-    longer = index.cogroup(known.groupBy("shard")).applyInArrow(_longer(max_words), FOUND_SQL)
-    return frequent, often.union(kept(total(longer), "longer")), totals
+    add = lambda found, name: kept(found.groupBy("range", "width").applyInArrow(_add_up(min_count), TOTAL_SQL), name)
+    known = words.select("shard", "slot", "word_id", F.lit(None).cast("binary").alias("slots"))
+    pairs = add(index.cogroup(known.groupBy("shard")).applyInArrow(_search(ranges), FOUND_SQL), "pairs")
+    known = known.union(pairs.filter("shard is not null").select("shard", F.lit(None), F.lit(None), "slots"))
+    totalled = pairs
+    if max_words > 2:
+        totalled = pairs.union(add(index.cogroup(known.groupBy("shard")).applyInArrow(_search(ranges, max_words), FOUND_SQL), "longer"))
+    phrases = totalled.filter("shard is null").select(F.explode(F.arrays_zip("phrases", "counts")).alias("p")).select(F.col("p.phrases").alias("phrase"), F.col("p.counts").alias("n"))
+    return words.filter("word is not null").select("word_id", "lang", "word", "n"), phrases, totals
 
 
 def collocations(docs: DataFrame, folder: str, max_words: int = 5, min_count: int = 100, top: int = 2000) -> DataFrame:
