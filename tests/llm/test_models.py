@@ -1,5 +1,6 @@
 """Pieces, languages and top scores: round trips, held-out accuracy and brute force."""
 
+import math
 import random
 from collections import Counter
 
@@ -90,6 +91,26 @@ def test_top_scores_equal_brute_force(spark):
 def test_reading_stops_early():
     rng = np.random.default_rng(2)
     matrix = rng.integers(-9, 9, (2000, 8))
-    matrix[5] = 500
-    ids, scores = top_scores.SortedLists(np.arange(2000), matrix).top(np.full(8, 3), 1)
-    assert ids.tolist() == [5] and scores.tolist() == [12000]
+    matrix[5], matrix[6] = 500, -500
+    queries = np.array([np.full(8, 3), np.full(8, -3), np.full(8, 3)])
+    found = top_scores.SortedLists(np.arange(2000), matrix).top(queries, np.array([-1, -1, 5]), 1)
+    assert [(ids.tolist(), scores.tolist()) for ids, scores in found[:2]] == [([5], [12000]), ([6], [12000])]
+    rest = np.delete(matrix, 5, 0) @ queries[2]
+    assert found[2][1].tolist() == [rest.max()]
+
+
+def test_nearest_embeddings_equal_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 0.2, (900, 12)))]
+    rows[100] = (100, [-0.25, None] + [0.1] * 10)
+    rows[7], rows[8], rows[9] = (7, None), (8, [float("nan")] * 12), (9, [float("-inf")] + [0.5] * 11)
+    rows[300] = (300, [-0.0001] * 12)
+    rows[44] = (44, rows[33][1])
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    stored = {r.vec_id: r.embedding for r in spark.read.parquet(f"{tmp_path}/embeddings.parquet").collect()}
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in stored.items() if v and all(x is not None and math.isfinite(x) for x in v)}
+    expected = []
+    for q in (0, 200, 300, 400, 500, 600, 700, 800):
+        best = sorted((-sum(a * b for a, b in zip(v, whole[q], strict=True)), i) for i, v in whole.items() if i != q)[:10]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(tuple(r)[:4] for r in top_scores.nearest_embeddings(spark, str(tmp_path)).collect()) == expected
