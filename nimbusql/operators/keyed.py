@@ -83,14 +83,14 @@ def classify_once(requests: DataFrame) -> DataFrame:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Valid POST requests as typed item changes."""
-    valid = classify_requests(distinct_requests(requests)).filter(F.col("kind") == "put")
+    """Valid POST requests as typed item changes; every body is parsed once."""
+    valid = classify_once(requests.filter(F.col("method") == "POST")).filter(F.col("kind") == "put")
     return valid.select("seq", "item_id", "name", "price", "category", "received_at")
 
 
 def reject_requests(requests: DataFrame) -> DataFrame:
-    """Invalid requests with their error code; each answers 500."""
-    bad = classify_requests(distinct_requests(requests)).filter(F.col("error").isNotNull())
+    """Invalid requests with their error code; each answers 500, and every body is parsed once."""
+    bad = classify_once(requests).filter(F.col("error").isNotNull())
     return bad.select("seq", "method", "item_id", F.lit(500).alias("status"), "error")
 
 
@@ -242,6 +242,12 @@ def apply_requests(
     return Replay(responses, final, changes)
 
 
+def last_changes(changes: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Each changed key's state after its last change: ``id, name, price, category`` and ``present``, false if deleted."""
+    last = changes.groupBy("item_id").agg(F.max_by(_change(F.col("kind")), F.struct(*order)).alias("c"))
+    return last.select(F.col("item_id").alias("id"), "c.name", "c.price", "c.category", "c.present")
+
+
 def _final_table(table: DataFrame, changes: DataFrame, order: list[str]) -> DataFrame:
     """Last change per key (stored rows first); aggregated map-side per key."""
     stored = table.select(
