@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbusql.functions.time import floor_to, seconds_between, shift, utc_day
+from nimbusql.operators import quantiles
 from nimbusql.operators import timeseries as ts_ops
+from nimbusql.session import work_dir
 from nimbusql.sources.tables import read_table
 
 SERIES = ["namespace", "metric_name", "cluster_name", "service_name"]
@@ -131,6 +133,14 @@ def sliding_averages(samples: DataFrame, dims: list[str], length_s: int = 300, s
     )
 
 
+def metric_quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and percentiles of every series by minute, hour and day, from stored summaries."""
+    store = f"{work_dir(spark, 'metric-quantiles')}/minutes"
+    # A run for each day of arrival; done at once here, since a run only adds its own part.
+    quantiles.add_samples(_samples(spark, root), SERIES, "ts", "value", utc_day(F.col("received_at")), store)
+    return quantiles.rollup(spark.read.parquet(store), SERIES)
+
+
 def metric_sliding_average(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute moving averages sliding every minute, per series."""
     return sliding_averages(_samples(spark, root), SERIES)

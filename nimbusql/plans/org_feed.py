@@ -15,7 +15,7 @@ from nimbusql.operators.etl import ORG_MAPPINGS, etl_job, run_mapping_job
 from nimbusql.operators.layouts import combine_layouts
 from nimbusql.operators.mapping import Mapping, apply_mapping
 from nimbusql.session import work_dir
-from nimbusql.sources import catalog, landed
+from nimbusql.sources import catalog, history, landed
 from nimbusql.sources.csv_files import read_csv, write_csv
 from nimbusql.sources.tables import read_table, table_path
 
@@ -106,12 +106,22 @@ def org_catalog_read(spark: SparkSession, root: str) -> DataFrame:
     """Read the crawled table by name with the catalog's types.
 
     Columns kept in the catalog after vanishing from the data hold only
-    nulls and are left out of the result.
+    nulls and stand last.
     """
     result = crawl_feed(spark, root)
-    df = catalog.read_catalog_table(spark, result.database, result.table)
-    kept = {c.column_name for c in result.columns if c.kept}
-    return catalog.with_underscored_names(df.select(*[_quote(c) for c in df.columns if c not in kept]))
+    return catalog.with_underscored_names(catalog.read_catalog_table(spark, result.database, result.table))
+
+
+def org_catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """How the feed's columns changed with every day's new files; the catalog after each crawl is written too."""
+    folder = work_dir(spark, "org-catalog-history")
+    history.summarize_files(_lines(spark, root).filter(F.col("file_path").startswith(f"{PREFIX}/")), f"{folder}/summaries")
+    known = _known_catalog(spark, root).filter((F.col("database") == DATABASE) & (F.col("table_name") == TABLE))
+    history.schema_history(spark.read.parquet(f"{folder}/summaries"), known).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    history.catalog_versions(known, changes).write.parquet(f"{folder}/catalog")
+    history.log_removed(changes, f"{DATABASE}.{TABLE}")
+    return changes
 
 
 FILE_COLUMNS = ("index", "organization id", "name", "website", "country", "description", "founded", "industry", "number of employees", "ceo rating", "dt")
@@ -139,10 +149,10 @@ def etl_schema() -> StructType:
     return StructType([StructField(m.target, types[m.target_type]) for m in ORG_MAPPINGS])
 
 
-def read_etl_output(spark: SparkSession, target: str, recursive: bool = False) -> DataFrame:
+def read_etl_output(spark: SparkSession, target: str, recursive: bool = False, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Read mapped organizations written as CSV, with output column names."""
     opts = {"recursiveFileLookup": "true"} if recursive else {}
-    return catalog.with_underscored_names(read_csv(spark, target, etl_schema(), **opts))
+    return catalog.with_underscored_names(read_csv(spark, target, etl_schema(), partition_by=partition_by, **opts))
 
 
 def org_feed_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +209,7 @@ def org_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     run_mapping_job(
         spark, catalog.read_catalog_text(spark, DATABASE, TABLE), ORG_MAPPINGS, target, partition_keys=["industry"]
     )
-    return read_etl_output(spark, target).select(*[underscored(c) for c in ETL_COLUMNS])
+    return read_etl_output(spark, target, partition_by=("industry",)).select(*[underscored(c) for c in ETL_COLUMNS])
 
 
 def org_bad_records(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbusql.operators import addresses, filter_index
 from nimbusql.operators import inventory as inv
 from nimbusql.sources.tables import read_table
 
@@ -46,6 +47,27 @@ def resource_filter(spark: SparkSession, root: str) -> DataFrame:
     return matches.select("resource_id", "resource_kind", "owner", "name", "state")
 
 
+def subnet_overlap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned address block with how many others of its network it overlaps, and the widest that covers it."""
+    blocks = _plans(spark, root).select("vpc_id", "plan_id", F.posexplode("cidrs").alias("idx", "cidr"))
+    return addresses.overlaps(blocks, "vpc_id", "cidr").select("vpc_id", "plan_id", "idx", "cidr", "overlaps", "widest")
+
+
+def resource_filter_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Each resource with the saved lookups it meets, among those that its kin would be found by.
+
+    Every named resource gives one lookup per hyphen-separated part of its
+    name: by owner, by the name with that part left open, and by tag ``Type``.
+    """
+    resources = _resources(spark, root).select("resource_id", "owner", "name", F.try_element_at("tags", F.lit("Type")).alias("tag_type"))
+    parts = F.split("name", "-")
+    opened = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat_ws(
+        "-", F.slice(parts, F.lit(1), i - 1), F.array(F.lit("*")), F.slice(parts, i + 1, F.size(parts))
+    ))
+    filters = resources.filter("name is not null").select("owner", F.explode(opened).alias("name_pattern"), "tag_type").distinct()
+    return filter_index.matches(resources, filters).select("resource_id", "owner", "name_pattern", "tag_type")
+
+
 def resource_most_recent(spark: SparkSession, root: str) -> DataFrame:
     """The newest available image of each owner."""
     images = _resources(spark, root).filter((F.col("resource_kind") == "image") & (F.col("state") == "available"))

@@ -1,10 +1,11 @@
-"""Incremental ETL of landed CSV files: each line processed once.
+"""Incremental ETL of landed CSV files: each file processed once.
 
 Landed files arrive as new record batches (see ``nimbusql.sources.landed``).
-Every run maps only lines that no earlier batch has seen and appends them to
-the target; the lines seen are recorded per micro-batch after the target
-write, so a retried batch rewrites its own output and a restart continues
-from the checkpoint.
+Every run maps only files whose path no earlier run has seen and appends them
+to the target. Paths are recorded per micro-batch after the target write, so a
+retried batch rewrites its own output and a restart continues from the
+checkpoint. Single lines are only remembered within a run, for files that
+come in several micro-batches.
 """
 
 from __future__ import annotations
@@ -35,23 +36,30 @@ def _spark(t: str) -> str:
 PROGRESS = "file_path string, line_no bigint, landed_at timestamp, text string"
 
 
-def processed_lines(spark: SparkSession, progress: str, before: int) -> DataFrame:
-    """Lines that batches before this one have seen; ``text`` is kept of headers and of lines still without one."""
-    done = [n for n in fs.numbered_dirs(spark, progress) if n < before]
-    if not done:
-        return spark.createDataFrame([], PROGRESS)
-    return spark.read.schema(PROGRESS).parquet(*[snapshots.batch_path(progress, n) for n in done])
+PATHS = "file_path string, run long"
 
 
-def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, mappings: Sequence[Mapping], target: str, progress: str) -> None:
-    """Map the lines that no earlier batch has seen; a file's lines may come over several batches.
+def _recorded(spark: SparkSession, folder: str, schema: str, first: int, before: int) -> DataFrame:
+    """What batches from ``first`` up to but without ``before`` recorded in ``folder``."""
+    done = [n for n in fs.numbered_dirs(spark, folder) if first <= n < before]
+    return spark.read.schema(schema).parquet(*[snapshots.batch_path(folder, n) for n in done]) if done else spark.createDataFrame([], schema)
 
-    Lines that come before their file's header wait for it. A retried batch
-    sees what it saw at first and replaces its own output.
+
+def apply_batch(
+    spark: SparkSession, lines: DataFrame, batch_id: int, mappings: Sequence[Mapping], target: str, progress: str, run: int = 0
+) -> None:
+    """Map the files that no earlier run has seen; ``run`` is the number of this run's first batch.
+
+    Within a run, a file's lines may come over several batches, and lines that
+    come before their file's header wait for it. Lines added to a file that an
+    earlier run has read are left alone. A retried batch sees what it saw at
+    first and replaces its own output.
     """
     columns = ["file_path", "line_no", "landed_at", "text"]
-    seen = processed_lines(spark, progress, batch_id)
-    fresh = lines.select(columns).dropDuplicates(["file_path", "line_no"]).join(seen, ["file_path", "line_no"], "left_anti").select(columns)
+    finished = _recorded(spark, f"{progress}/paths", PATHS, 0, run)
+    seen = _recorded(spark, f"{progress}/lines", PROGRESS, run, batch_id)
+    fresh = lines.select(columns).join(finished, "file_path", "left_anti").dropDuplicates(["file_path", "line_no"])
+    fresh = fresh.join(seen, ["file_path", "line_no"], "left_anti").select(columns)
     new_headers, old_headers = (x.filter("line_no = 1") for x in (fresh, seen))
     waiting = seen.filter("line_no > 1 and text is not null").join(new_headers, "file_path", "left_semi")
     headers = new_headers.unionByName(old_headers.join(fresh, "file_path", "left_semi"))
@@ -59,16 +67,35 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, mappings:
     write_csv(map_records(headers.unionByName(records), mappings), snapshots.batch_path(target, batch_id), mode="overwrite")
     known = headers.select("file_path", F.lit(True).alias("known"))
     text = F.when((F.col("line_no") == 1) | F.col("known").isNull(), F.col("text"))
-    snapshots.write_batch(fresh.join(known, "file_path", "left").select("file_path", "line_no", "landed_at", text.alias("text")), progress, batch_id)
+    snapshots.write_batch(fresh.join(known, "file_path", "left").select("file_path", "line_no", "landed_at", text.alias("text")), f"{progress}/lines", batch_id)
+    snapshots.write_batch(fresh.select("file_path", F.lit(run).cast("long").alias("run")).distinct(), f"{progress}/paths", batch_id)
+
+
+def _last_run(spark: SparkSession, progress: str) -> int | None:
+    done = fs.numbered_dirs(spark, f"{progress}/paths")
+    runs = _recorded(spark, f"{progress}/paths", PATHS, 0, done[-1] + 1).agg(F.max("run")).head() if done else [None]
+    return runs[0]
 
 
 def start_incremental_etl(
-    spark: SparkSession, lines: DataFrame, mappings: Sequence[Mapping], target: str, checkpoint: str
+    spark: SparkSession, lines: DataFrame, mappings: Sequence[Mapping], target: str, checkpoint: str, resume: bool = False
 ) -> StreamingQuery:
-    """Process the landed files not yet seen, then stop (one incremental run)."""
+    """Process the landed files not yet seen, then stop (one incremental run).
+
+    A run takes all new files in one micro-batch, unless the stream limits
+    them. If such a limited run was broken off between two batches, ``resume``
+    continues it, so that files it had read in part are completed.
+    """
     progress = f"{checkpoint.rstrip('/')}/files"
+    run = _last_run(spark, progress) if resume else None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        nonlocal run
+        run = batch_id if run is None else run
+        apply_batch(spark, batch, batch_id, mappings, target, progress, run)
+
     return (
-        lines.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, mappings, target, progress))
+        lines.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
         .trigger(availableNow=True)
         .start()

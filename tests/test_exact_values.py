@@ -10,6 +10,7 @@ from nimbusql.functions.items import with_body_checks
 from nimbusql.functions.text import csv_fields
 from nimbusql.operators import timeseries
 from nimbusql.operators.etl import ORG_MAPPINGS
+from nimbusql.plans import org_feed
 from nimbusql.plans.metrics import activity_sessions
 from nimbusql.sources import catalog, fs, landed
 from nimbusql.sources.csv_files import read_csv, write_csv
@@ -106,3 +107,31 @@ def test_incremental_batches_lose_and_repeat_nothing(spark):
     apply(1, second)
     apply(1, second)
     assert names() == ["early", "one", "two"]
+
+
+def test_lines_added_to_a_finished_file_are_not_read(spark):
+    folder = tempfile.mkdtemp(prefix="nimbusql-tests-")
+    landing, target = f"{folder}/landing", f"{folder}/target"
+    for rows in (_file("a.csv", "Index,Name", "1,one"), _file("a.csv", "2,late", first=3) + _file("b.csv", "Index,Name", "3,new"), []):
+        spark.createDataFrame(rows, LINES).write.mode("append").parquet(landing)
+        lines = spark.readStream.schema(LINES).parquet(landing)
+        etl.start_incremental_etl(spark, lines, ORG_MAPPINGS, target, f"{folder}/checkpoint").awaitTermination()
+    assert sorted(r["name"] for r in org_feed.read_etl_output(spark, target, recursive=True).collect()) == ["new", "one"]
+
+
+def test_a_broken_off_run_completes_its_files(spark):
+    folder = tempfile.mkdtemp(prefix="nimbusql-tests-")
+    landing, target = f"{folder}/landing", f"{folder}/target"
+    for rows, resume in ((_file("a.csv", "Index,Name", "1,one"), False), (_file("a.csv", "2,two", first=3), True)):
+        spark.createDataFrame(rows, LINES).write.mode("append").parquet(landing)
+        lines = spark.readStream.schema(LINES).parquet(landing)
+        etl.start_incremental_etl(spark, lines, ORG_MAPPINGS, target, f"{folder}/checkpoint", resume).awaitTermination()
+    assert sorted(r["name"] for r in org_feed.read_etl_output(spark, target, recursive=True).collect()) == ["one", "two"]
+
+
+def test_folder_values_like_the_null_marker_come_back(spark):
+    df = spark.createDataFrame([(1, "\\N"), (2, "\\\\N"), (3, None), (4, "\\\\\\N")], "id long, industry string")
+    path = tempfile.mkdtemp(prefix="nimbusql-tests-") + "/out"
+    write_csv(df, path, partition_by=["industry"])
+    back = read_csv(spark, path, df.schema, partition_by=["industry"])
+    assert sorted(back.collect()) == sorted(df.collect())

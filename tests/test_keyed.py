@@ -164,3 +164,27 @@ def test_daily_stock_follows_arrival_but_keeps_sequence(spark):
     got = {(r["day"].day, r["category"], r["items"], r["priced"], r["avg_price"]) for r in items.daily_stock(table, spark.createDataFrame(rows, REQ_SCHEMA)).collect()}
     prices = {1: 2, 2: 2, 3: 1, 4: 1}
     assert got == {(d, None, 1, 0, None) for d in range(1, 6)} | {(d, "x", 1, 1, Decimal(p)) for d, p in prices.items()}
+
+
+def test_bulk_operations_follow_a_dictionary(spark):
+    """Puts, lookups and deletes of many keys at once; all rows are made up."""
+    stored = {"1": "one", "2": "two", "01": "other"}
+    table = spark.createDataFrame([(k, v, None, None, None) for k, v in stored.items()], "id string, name string, price decimal(18,4), category string, updated_at timestamp")
+    puts = [(1, "1", "a"), (2, "3", "b"), (3, "3", "c"), (5, "1", "d"), (4, "1", "e")]
+    frame = spark.createDataFrame([(s, k, v, None, None, None) for s, k, v in puts], "seq long, item_id string, name string, price decimal(18,4), category string, received_at timestamp")
+    after, outcomes = keyed.put_items(table, frame)
+    assert {r.id: r.name for r in after.collect()} == stored | {"1": "d", "3": "c"}
+    assert {r.seq: r.status for r in outcomes.collect()} == {1: 200, 2: 201, 3: 200, 4: 200, 5: 200}
+    lookups = spark.createDataFrame([(1, "1"), (2, "1"), (3, "001")], "seq long, item_id string")
+    assert {r.seq: (r.status, r.name) for r in keyed.get_items(table, lookups).collect()} == {1: (200, "one"), 2: (200, "one"), 3: (404, None)}
+    left, outcomes = keyed.delete_items(table, lookups)
+    assert {r.id for r in left.collect()} == {"2", "01"}
+    assert {r.seq: r.status for r in outcomes.collect()} == {1: 200, 2: 404, 3: 404}
+
+
+def test_bodies_are_parsed_once(spark, data_root):
+    requests = spark.read.parquet(f"{data_root}/item_requests.parquet")
+    plan = keyed.parse_requests(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan
+    classified = keyed.classify_requests(keyed.distinct_requests(requests))._jdf.queryExecution().optimizedPlan().toString()
+    assert classified.count("parseJson") + classified.count("parse_json") <= 1

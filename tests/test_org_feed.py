@@ -89,6 +89,11 @@ def test_crawl_keeps_vanished_columns(spark, data_root):
     assert spark.table("org_report.org_feed").count() == org_feed.org_csv_scan(spark, data_root).count()
 
 
+def test_catalog_read_returns_kept_columns_last(spark, data_root):
+    df = org_feed.org_catalog_read(spark, data_root)
+    assert df.columns[-2:] == ["dt", "parent_id"] and df.filter("parent_id is not null").isEmpty()
+
+
 def test_etl_equals_mapped_records(spark, data_root):
     etl = org_feed.org_feed_etl(spark, data_root)
     direct = org_feed.mapped_records(spark, data_root).drop("file_path", "line_no", "landed_at")
