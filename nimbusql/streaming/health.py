@@ -21,7 +21,7 @@ TAIL_SCHEMA = (
 )
 
 
-def _tail_length(rules: dict[str, health.HealthRule]) -> int:
+def tail_length(rules: dict[str, health.HealthRule]) -> int:
     return max(max(r.healthy, r.unhealthy) for r in [*rules.values(), health.DEFAULT_RULE])
 
 
@@ -31,7 +31,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     if tail is not None:
         rows = tail.unionByName(rows)
     states = health.health_states(rows, KEYS, ORDER, seed="seed_state")
-    keep = _tail_length(health.PRESETS)
+    keep = tail_length(health.PRESETS)
     w = Window.partitionBy(*KEYS).orderBy(*[F.col(c).desc() for c in ORDER])
     recent = states.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= keep)
     new_tail = recent.select(
