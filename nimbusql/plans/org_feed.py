@@ -15,7 +15,7 @@ from nimbusql.operators.etl import ORG_MAPPINGS, etl_job, run_mapping_job
 from nimbusql.operators.layouts import combine_layouts
 from nimbusql.operators.mapping import Mapping, apply_mapping
 from nimbusql.session import work_dir
-from nimbusql.sources import catalog, history, landed
+from nimbusql.sources import catalog, clustered, history, landed
 from nimbusql.sources.csv_files import read_csv, write_csv
 from nimbusql.sources.tables import read_table, table_path
 
@@ -212,6 +212,15 @@ def org_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     return read_etl_output(spark, target, partition_by=("industry",)).select(*[underscored(c) for c in ETL_COLUMNS])
 
 
+def org_clustered_export(spark: SparkSession, root: str) -> DataFrame:
+    """Mapped organizations in files that each span few founding years and few numbers of employees, read back."""
+    crawl_feed(spark, root)
+    mapped = apply_mapping(catalog.read_catalog_text(spark, DATABASE, TABLE), ORG_MAPPINGS, trim=False)
+    target = work_dir(spark, "org-clustered")
+    clustered.write_clustered(mapped, target, "founded", "number of employees")
+    return catalog.with_underscored_names(clustered.read_clustered(spark, target, etl_schema()))
+
+
 def org_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """Records whose field count differs from their file's header.
 
