@@ -73,7 +73,7 @@ FAMILIES = (
     ("osl-3.0", "open software", r"open software licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("psf-2.0", "python", r"python software foundation licen[sc]e"),
-    ("public-domain", "public domain", r"public domain"),
+    ("public-domain", "public domain", r"(?<!not in the )(?<!not )public domain"),
     ("sspl-1.0", "server side", r"server side public licen[sc]e"),
     ("unlicense", "unlicen", r"unlicen[sc]e"),
     ("upl-1.0", "universal permissive", r"universal permissive licen[sc]e"),
@@ -206,6 +206,11 @@ def _keywords() -> tuple[str, ...]:
     return tuple(sorted({k for rule in signature_rules() for k in rule.keywords}))
 
 
+@lru_cache(maxsize=1)
+def _labels() -> frozenset[str]:
+    return frozenset(rule.label for rule in signature_rules())
+
+
 def detect_licenses(text: str) -> list[Detection]:
     """The notices of one text in lower case; none lies within another.
 
@@ -218,8 +223,12 @@ def detect_licenses(text: str) -> list[Detection]:
         if present.issuperset(rule.keywords):
             found += [(m.start(), m.end(), priority, rule) for m in rule.pattern.finditer(text)]
     for m in SPDX.finditer(text) if "spdx" in present else ():
-        for x in _SPDX_ID.finditer(text, *m.span(1)):
-            found.append((*x.span(), -1, Rule(_SPDX_REST.sub("", x.group()), (), SPDX, 1.0)))
+        for place, x in enumerate(_SPDX_ID.finditer(text, *m.span(1))):
+            label = _SPDX_REST.sub("", x.group())
+            # After an operator, only a known name is part of the expression; anything else is the sentence around it.
+            if place and label not in _labels():
+                break
+            found.append((*x.span(), -1, Rule(label, (), SPDX, 1.0)))
     # Sure rules first, and of equally sure ones the longest; the earlier rule breaks ties.
     found.sort(key=lambda f: (-f[3].confidence, f[0] - f[1], f[2], f[0]))
     kept: list[Detection] = []

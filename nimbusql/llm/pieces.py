@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -259,12 +259,13 @@ def decode_texts(vocab: Vocabulary, pieces: np.ndarray, bounds: np.ndarray) -> t
     return np.delete(data, offsets[:-1][filled]), offsets - np.concatenate([[0], np.cumsum(filled)])
 
 
-def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, copy: Column | None = None) -> DataFrame:
     """``doc_id, n_pieces, pieces`` and ``lossless``: whether they decode to the very text.
 
-    A null or empty text has no pieces.
+    A null or empty text has no pieces. Rows that share a ``doc_id`` have the
+    same merges skipped, unless ``copy`` tells them apart.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    rows = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", *([] if copy is None else [copy])).alias("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model)

@@ -2,8 +2,9 @@
 
 A line fails when it is a menu or table row, has no punctuated word, is
 littered with symbols or exclamation marks, or consists in good part of stock
-phrases of web page furniture; prose that mentions one stays. A text is rejected when its failing lines held more than
-``max_removed`` of its words, or when it is too short or repeats itself.
+phrases of web page furniture; prose that mentions one stays. A text is rejected
+when its failing lines held more than ``max_removed`` of its words, or when it is
+too short or repeats itself.
 """
 
 from __future__ import annotations
@@ -35,10 +36,13 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _BAR = np.zeros(256, bool)
 _BAR[list(b"|>")] = True
-#: Last bytes of words that end a sentence or clause; the last byte of a typographic quote or ellipsis counts.
+#: Characters at the end of a sentence or clause, or of a quote or bracket around it.
+CLOSING = ".!?:;\"')]}…”’“‘»›؟؛۔،。．！？；：、」』）】।॥។៕၊။։՞՜።፧፨·"
 _ENDS = np.zeros(256, bool)
-_ENDS[list(b".!?:;\"')]}")] = True
-_ENDS[[0xA6, 0x9D, 0x99, 0xBB, 0x82]] = True
+_ENDS[[ord(c) for c in CLOSING if c < "\x80"]] = True
+_LONG_ENDS = {n: np.array([int.from_bytes(c.encode()) for c in CLOSING if len(c.encode()) == n]) for n in (2, 3)}
+#: First two bytes of Thai and Lao letters. These scripts write no marks at the end of a sentence.
+_UNMARKED = (0xE0B8, 0xE0BB)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -69,6 +73,18 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns | {"text": text.cast(batch["text"].type)} | measures)
 
 
+def _closing(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word's last character closes a sentence or clause."""
+    out = _ENDS[data[ends - 1]]
+    other = np.flatnonzero(data[ends - 1] >= 128)
+    at = ends[other]
+    two = data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    three = data[np.maximum(at - 3, 0)].astype(np.int64) << 16 | two
+    unmarked = (three >> 8 >= _UNMARKED[0]) & (three >> 8 <= _UNMARKED[1])
+    out[other] = np.isin(two, _LONG_ENDS[2]) | np.isin(three, _LONG_ENDS[3]) | unmarked
+    return out
+
+
 def _judge(texts: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray]]:
     data, offsets = ta.utf8(texts)
     starts, ends, bounds = ta.words(data, offsets)
@@ -91,7 +107,7 @@ def _judge(texts: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray]]:
         return sums[line_end] - sums[line_start]
 
     has_words = n > 0
-    stops = np.concatenate([[0], np.cumsum(_ENDS[data[ends - 1]])])
+    stops = np.concatenate([[0], np.cumsum(_closing(data, ends))])
     symbols = _SYMBOL[data]
     shouts = data == 33
     fails = has_words & (

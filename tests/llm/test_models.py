@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from nimbusql.llm import language, pieces, top_scores
@@ -114,3 +115,11 @@ def test_nearest_embeddings_equal_brute_force(spark, tmp_path):
         best = sorted((-sum(a * b for a, b in zip(v, whole[q], strict=True)), i) for i, v in whole.items() if i != q)[:10]
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert sorted(tuple(r)[:4] for r in top_scores.nearest_embeddings(spark, str(tmp_path)).collect()) == expected
+
+
+def test_a_text_taken_twice_gets_two_segmentations(spark, model):
+    text = "the quick brown fox jumps over the lazy dog and runs away from everyone " * 5
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 1), (1, text, 1)], "doc_id long, text string, place int")
+    first, second, again = (r["pieces"] for r in pieces.encode(docs, model, 0.2, copy=F.col("place")).collect())
+    assert first != second == again
+    assert {r["text"] for r in pieces.decode(pieces.encode(docs, model, 0.2, copy=F.col("place")), model).collect()} == {text}
