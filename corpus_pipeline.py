@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts into subword pieces."""
-    return pieces.encode(docs, pieces.model_bytes())
+    """Encode the texts into subword pieces; a text that was taken twice gets two sets of them."""
+    return pieces.encode(docs, pieces.model_bytes(), copy=F.monotonically_increasing_id())
 
 
 STAGES = [
