@@ -28,7 +28,7 @@ from nimbusql.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _NEVER = np.iinfo(np.int32).max
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 #: Symbols up to which words are merged many at a time; longer ones have an agenda of their own.
 _WIDTHS = (8, 16, 32)
 
