@@ -3,10 +3,10 @@
 A sample counts only when it arrives (``received_at``) before its period's
 end plus the allowed lateness; a period closes once the stream's arrival
 clock passes that point, and is then evaluated and emitted exactly once.
-Each micro-batch writes the partial period aggregates of its counted
-samples, evaluates the periods that closed since the previous batch (with
-a few earlier periods as context) and writes them; ``flush`` closes the
-remaining periods when the input ends.
+Each micro-batch adds its counted samples to the periods that are still open,
+evaluates those that closed since the previous batch (with a few earlier
+periods as context) and writes both; ``flush`` closes the remaining periods
+when the input ends.
 """
 
 from __future__ import annotations
@@ -60,14 +60,14 @@ def _closing(period_start: F.Column, lateness_s: int) -> F.Column:
     return shift(period_start, PERIOD + lateness_s)
 
 
-def _evaluate(spark: SparkSession, out: str, upto: int, clock_prev: datetime | None, clock: datetime, lateness_s: int) -> DataFrame:
-    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(*[snapshots.batch_path(f"{out}/partials", n) for n in fs.numbered_dirs(spark, f"{out}/partials") if n <= upto])
-    if clock_prev is not None:
-        lower = clock_prev - timedelta(seconds=PERIOD + lateness_s + CONTEXT_PERIODS * PERIOD)
-        parts = parts.filter(F.col("period_start") >= F.lit(lower))
-    periods = parts.groupBy(*DIMS, "period_start").agg(
-        F.sum("samples").alias("samples"), F.sum("sum_value").alias("sum_value"), F.when(F.count("sum_exact") == F.count("*"), F.sum("sum_exact")).cast(ts_ops.SUM_DECIMAL).alias("sum_exact")
-    ).filter(F.col("samples") > 0).withColumn("avg_value", F.col("sum_value") / F.col("samples"))
+def _merged(parts: DataFrame) -> DataFrame:
+    exact = F.when(F.count("sum_exact") == F.count("*"), F.sum("sum_exact")).cast(ts_ops.SUM_DECIMAL)
+    return parts.groupBy(*DIMS, "period_start").agg(F.sum("samples").alias("samples"), F.sum("sum_value").alias("sum_value"), exact.alias("sum_exact"))
+
+
+def _evaluate(spark: SparkSession, out: str, batch_id: int, clock_prev: datetime | None, clock: datetime, lateness_s: int) -> DataFrame:
+    periods = spark.read.schema(PARTIAL_SCHEMA).parquet(snapshots.batch_path(f"{out}/periods", batch_id))
+    periods = periods.filter(F.col("samples") > 0).withColumn("avg_value", F.col("sum_value") / F.col("samples"))
     closing = _closing(F.col("period_start"), lateness_s)
     closed = periods.filter(closing <= F.lit(clock))
     alarms = ts_ops.threshold_alarms(closed, DIMS, PERIOD, ts_ops.CPU_RULES)
@@ -77,13 +77,17 @@ def _evaluate(spark: SparkSession, out: str, upto: int, clock_prev: datetime | N
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, lateness_s: int = LATENESS_S) -> None:
+    """Add a batch to the open periods and emit those that it closes. A batch that runs again replaces its own output."""
     clock_prev = _clock(spark, out, before=batch_id)
     arrived = batch.agg(F.max("received_at").alias("m")).first()["m"]
     clock = max(x for x in (clock_prev, arrived) if x is not None) if (clock_prev or arrived) else None
-    fresh = counted(batch, lateness_s)
+    parts = _partials(counted(batch, lateness_s))
+    known = snapshots.read_latest(spark, f"{out}/periods", PARTIAL_SCHEMA, before=batch_id)
     if clock_prev is not None:
-        fresh = fresh.filter(_closing(F.col("period_start"), lateness_s) > F.lit(clock_prev))
-    snapshots.write_batch(_partials(fresh), f"{out}/partials", batch_id)
+        closing = _closing(F.col("period_start"), lateness_s)
+        parts = parts.filter(closing > F.lit(clock_prev))
+        known = known.filter(closing >= F.lit(clock_prev - timedelta(seconds=CONTEXT_PERIODS * PERIOD)))
+    snapshots.write_batch(_merged(parts if known is None else known.unionByName(parts)), f"{out}/periods", batch_id)
     if clock is not None:
         snapshots.write_batch(_evaluate(spark, out, batch_id, clock_prev, clock, lateness_s), f"{out}/alarms", batch_id)
     snapshots.write_batch(spark.createDataFrame([(clock,)], "clock timestamp"), f"{out}/clock", batch_id)
@@ -100,19 +104,18 @@ def start_alarm_stream(spark: SparkSession, samples: DataFrame, out: str, checkp
 
 def flush(spark: SparkSession, out: str, lateness_s: int = LATENESS_S) -> None:
     """Close every open period, as when the input has ended."""
-    done = fs.numbered_dirs(spark, f"{out}/clock")
-    if not done:
+    last = snapshots.latest_complete(spark, f"{out}/periods")
+    if last is None:
         return
-    last = done[-1]
-    final = last + 1
+    final = (snapshots.latest_complete(spark, f"{out}/clock") or 0) + 1
     clock_prev = _clock(spark, out)
     snapshots.write_batch(_evaluate(spark, out, last, clock_prev, FAR_FUTURE, lateness_s), f"{out}/alarms", final)
     snapshots.write_batch(spark.createDataFrame([(FAR_FUTURE,)], "clock timestamp"), f"{out}/clock", final)
 
 
-def emitted(spark: SparkSession, out: str) -> DataFrame:
-    """Every alarm row emitted so far."""
-    paths = [snapshots.batch_path(f"{out}/alarms", n) for n in fs.numbered_dirs(spark, f"{out}/alarms")]
+def emitted(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame:
+    """Every alarm row emitted so far, or by one batch."""
+    paths = [snapshots.batch_path(f"{out}/alarms", n) for n in fs.numbered_dirs(spark, f"{out}/alarms") if batch_id in (None, n)]
     schema = (
         "namespace string, cluster_name string, service_name string, period_start timestamp, samples bigint, "
         "avg_value double, rule string, state string, action int"
