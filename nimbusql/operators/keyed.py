@@ -160,6 +160,33 @@ def write_items(table: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     return _final_table(table, changes, ["seq"]), writes.select("seq", "method", "item_id", status.alias("status"), body.alias("body"))
 
 
+def find_corrections(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Compare a table that took writes as they arrived with what the log says in ``seq`` order.
+
+    One row per written ``id``: its write with the greatest ``seq``, the one
+    that arrived last, and the ``correction`` (``put`` with the right fields,
+    ``delete``, or null where the table is right). The last write alone decides
+    a key's state, so the log is summed up by key and never replayed.
+    """
+    writes = classify_once(requests.filter(F.col("method").isin("POST", "DELETE"))).filter("kind is not null")
+    last = writes.groupBy("item_id").agg(
+        F.max("seq").alias("last_seq"), F.max_by("seq", F.struct("received_at", "seq")).alias("last_arrived_seq"), F.max_by(_change(F.col("kind")), "seq").alias("c")
+    )
+    held = table.select(F.col("id").alias("item_id"), _stored_change().alias("held"))
+    put = F.col("c.present") & ~F.col("c").eqNullSafe(F.col("held"))
+    delete = ~F.col("c.present") & F.col("held").isNotNull()
+    return last.join(held, "item_id", "left").select(
+        F.col("item_id").alias("id"), "last_seq", "last_arrived_seq", F.when(put, "put").when(delete, "delete").alias("correction"),
+        *(F.when(put, F.col(f"c.{c}")).alias(c) for c in ITEM_COLUMNS[1:]),
+    )
+
+
+def correct_items(table: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The table with the corrections of :func:`find_corrections` applied."""
+    wrong = corrections.filter("correction is not null")
+    return table.select(*ITEM_COLUMNS).join(wrong, "id", "left_anti").unionByName(wrong.filter("correction = 'put'").select(*ITEM_COLUMNS))
+
+
 @dataclass(frozen=True)
 class Replay:
     """Responses to every request and the table after all changes."""

@@ -50,6 +50,17 @@ def last_value_before(
     )
 
 
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the rows before each row, per key. Chunked like ``last_value_before``."""
+    part = [*keys, "__bucket"]
+    staged = df.withColumn("__bucket", bucket)
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summary = staged.groupBy(*part).agg(F.max(value).alias("__max"))
+    carry = summary.select(*part, F.max("__max").over(earlier(keys, ["__bucket"])).alias("__carry"))
+    within = F.max(value).over(earlier(part, order))
+    return staged.join(carry, part).withColumn(out, F.greatest(within, "__carry")).drop("__bucket", "__carry")
+
+
 def min_after(df: DataFrame, order: str, value: str, bucket_size: int, out: str = "later_min") -> DataFrame:
     """Add ``out``: the minimum of ``value`` over all rows with a greater ``order``.
 

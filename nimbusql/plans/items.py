@@ -71,6 +71,14 @@ def item_write_unconditional(spark: SparkSession, root: str) -> DataFrame:
     return responses
 
 
+def reconcile_items(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """What late requests left wrong in a streamed item table, key by key; the corrected table is written."""
+    spark = table.sparkSession
+    found = spark.read.parquet(_write_report(spark, keyed.find_corrections(table, requests), "item-corrections"))
+    _write_report(spark, keyed.correct_items(table, found), "item-table")
+    return found
+
+
 def item_get(spark: SparkSession, root: str) -> DataFrame:
     """Every GET request answered against the stored table."""
     reqs = keyed.distinct_requests(_requests(spark, root), "method", "item_id")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbusql.functions.time import floor_to, utc_day
+from nimbusql.functions.time import floor_to, shift, utc_day
 from nimbusql.operators import health
+from nimbusql.operators.scan import last_value_before, max_before
+from nimbusql.session import work_dir
 from nimbusql.sources.tables import read_table
 
 TARGET = ("target_group", "target")
 ORDER = ("ts", "probe_id")
+#: Two probe intervals: how long a healthy target counts as up without a new probe.
+UP_S = 60
 
 
 def _probes(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +65,48 @@ def unhealthy_episodes(probe_rows: DataFrame) -> DataFrame:
     )
 
 
+def up_periods(probe_rows: DataFrame) -> DataFrame:
+    """``target_group``, ``start`` and ``end`` (exclusive) of the time after each probe that leaves its target healthy."""
+    states = health_rows(probe_rows).withColumn("probe", F.struct("ts", "state"))
+    followed = last_value_before(states, TARGET, ORDER, "probe", utc_day(F.col("ts")), out="last")
+    until_next = followed.filter("last is not null").select("target_group", "last.*", F.col("ts").alias("next"))
+    newest = states.groupBy(*TARGET).agg(F.max_by("probe", F.struct(*ORDER)).alias("last")).select("target_group", "last.*", F.lit(None).cast("timestamp").alias("next"))
+    healthy = until_next.unionByName(newest).filter(F.col("state") == "healthy")
+    return healthy.select("target_group", F.col("ts").alias("start"), F.least("next", shift(F.col("ts"), UP_S)).alias("end")).filter("start < end")
+
+
+def group_outages(probe_rows: DataFrame) -> DataFrame:
+    """Maximal periods from a group's first probe on in which none of its targets is up.
+
+    ``ended_at`` is null if no target comes up again. ``probed_targets`` counts
+    those with a probe in the period. A group's periods and probes are gone
+    through day by day, so one large group is spread over many tasks.
+    """
+    probed = probe_rows.groupBy("target_group").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    # A period without length stands for the first probe, from which a group is down until a target is up.
+    path = f"{work_dir(probe_rows.sparkSession, 'up-periods')}/periods"
+    up_periods(probe_rows).unionByName(probed.select("target_group", F.col("first_ts").alias("start"), F.col("first_ts").alias("end"))).write.parquet(path)
+    up = probe_rows.sparkSession.read.parquet(path)
+    before = max_before(up, ["target_group"], ["start", "end"], "end", utc_day(F.col("start")), "down_from")
+    over = before.filter("start > down_from").select("target_group", F.col("down_from").alias("started_at"), F.col("start").alias("ended_at"))
+    last = up.groupBy("target_group").agg(F.max("end").alias("started_at")).join(probed, "target_group").filter("started_at <= last_ts")
+    outages = over.unionByName(last.select("target_group", "started_at", F.lit(None).cast("timestamp").alias("ended_at")))
+
+    # Each probe belongs to the latest outage that began by then, if it still lasts.
+    outage = F.struct("started_at", "ended_at").alias("outage")
+    starts = outages.select("target_group", F.col("started_at").alias("ts"), F.lit(None).cast("string").alias("target"), F.lit(0).alias("place"), outage)
+    probes = probe_rows.select("target_group", "ts", "target", F.lit(1).alias("place")).distinct()
+    placed = last_value_before(starts.unionByName(probes, allowMissingColumns=True), ["target_group"], ["ts", "place"], "outage", utc_day(F.col("ts")), out="current")
+    within = (F.col("place") == 1) & (F.col("current.ended_at").isNull() | (F.col("ts") < F.col("current.ended_at")))
+    counts = placed.filter(within & F.col("current").isNotNull()).groupBy("target_group", F.col("current.started_at").alias("started_at")).agg(F.countDistinct("target").alias("probed_targets"))
+    return outages.join(counts, ["target_group", "started_at"], "left").select("target_group", "started_at", "ended_at", F.coalesce("probed_targets", F.lit(0)).alias("probed_targets"))
+
+
+def target_group_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a load balancer had no healthy target to send requests to."""
+    return group_outages(_probes(spark, root))
+
+
 def target_availability_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily pass rate, timeouts and latency per target."""
     p = _passed(_probes(spark, root))
