@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nimbusql.functions.text import parse_text, underscored
+from nimbusql.operators import feed_runs
 from nimbusql.operators.etl import ORG_MAPPINGS, etl_job, run_mapping_job
 from nimbusql.operators.layouts import combine_layouts
 from nimbusql.operators.mapping import Mapping, apply_mapping
@@ -124,6 +125,13 @@ def org_catalog_history(spark: SparkSession, root: str) -> DataFrame:
     return changes
 
 
+def org_feed_nightly(spark: SparkSession, root: str) -> DataFrame:
+    """The whole feed run once for every day with new files; one row per run."""
+    lines = _lines(spark, root).filter(F.col("file_path").startswith(f"{PREFIX}/"))
+    known = _known_catalog(spark, root).filter((F.col("database") == DATABASE) & (F.col("table_name") == TABLE))
+    return feed_runs.run_feed(spark, lines, known, ORG_MAPPINGS, work_dir(spark, "org-feed-nightly"))
+
+
 FILE_COLUMNS = ("index", "organization id", "name", "website", "country", "description", "founded", "industry", "number of employees", "ceo rating", "dt")
 
 

@@ -18,8 +18,8 @@ from nimbusql.sources import catalog, landed
 log = logging.getLogger(__name__)
 
 
-def summarize_files(lines: DataFrame, path: str, partition_key: str = "dt") -> None:
-    """Append one row per file and column to the summaries in ``path``.
+def summarize_files(lines: DataFrame, path: str, partition_key: str = "dt", mode: str = "append") -> None:
+    """Append one row per file and column to the summaries in ``path``, or replace them.
 
     ``lines`` are landed records (see ``nimbusql.sources.landed``) of files
     that have no summary yet. Only well-formed records count; a column without
@@ -33,7 +33,7 @@ def summarize_files(lines: DataFrame, path: str, partition_key: str = "dt") -> N
     every = F.explode(F.array_append("names", F.lit(partition_key))).alias("column_name")
     values = values.unionByName(headers.select("file_path", "landed_at", every, F.lit(None).cast("string").alias("value")))
     checked = values.groupBy("file_path", "landed_at", "column_name").agg(*catalog.type_checks(F.col("value"), ""))
-    checked.write.mode("append").parquet(path)
+    checked.write.mode(mode).parquet(path)
 
 
 def schema_history(summaries: DataFrame, known: DataFrame) -> DataFrame:
@@ -64,6 +64,32 @@ def schema_history(summaries: DataFrame, known: DataFrame) -> DataFrame:
     return found.select("crawl_day", "column_name", change.alias("change"), "old_type", "new_type").unionByName(removed)
 
 
+CHECKS = ("n#", "i#", "d#", "b#")
+CATALOG_STATE = "column_name string, `n#` long, `i#` boolean, `d#` boolean, `b#` boolean, data_type string, old_type string, new_type string, change string"
+
+
+def next_crawl(state: DataFrame, summaries: DataFrame, first: bool) -> DataFrame:
+    """The catalog after a crawl that finds new files, in rows of ``CATALOG_STATE``.
+
+    ``state`` is what the crawl before left, or for the ``first`` one the
+    known ``column_name, data_type``. It holds what all earlier files say about
+    a column, so only ``summaries`` of new files are needed. ``change`` is as in
+    :func:`schema_history`, null for columns that stay as they were.
+    """
+    parts = summaries.select("column_name", *CHECKS)
+    if not first:
+        parts = parts.unionByName(state.filter("`n#` is not null").select("column_name", *CHECKS))
+    found = parts.groupBy("column_name").agg(F.sum("n#").alias("n#"), *(F.bool_and(c).alias(c) for c in CHECKS[1:]))
+    known = state.select(F.lower(F.trim("column_name")).alias("column_name"), F.lower("data_type").alias("old_type"))
+    both = found.withColumn("new_type", catalog.resolved_type("")).join(known, "column_name", "full")
+    change = (
+        F.when(F.col("new_type").isNull(), F.when(F.lit(first), "removed"))
+        .when(F.col("old_type").isNull(), "added")
+        .when(F.col("old_type") != F.col("new_type"), "type_changed")
+    )
+    return both.select("column_name", *CHECKS, F.coalesce("new_type", "old_type").alias("data_type"), "old_type", "new_type", change.alias("change"))
+
+
 def catalog_versions(known: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog as every crawl left it, in rows ``column_name, data_type, since``.
 
