@@ -99,7 +99,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, counts = np.unique(grams[grams > 0], return_counts=True)
             rows.append((features.astype(np.int32), (counts / max(1, grams.shape[1])).astype(np.float32)))
         yield pa.RecordBatch.from_pydict(
-            {"lang": batch["lang"].cast(pa.string()), "features": pa.array([r[0] for r in rows], pa.list_(pa.int32())), "shares": pa.array([r[1] for r in rows], pa.list_(pa.float32()))}
+            {"lang": batch["lang"].cast(pa.string()), "hash": batch["hash"], "features": pa.array([r[0] for r in rows], pa.list_(pa.int32())), "shares": pa.array([r[1] for r in rows], pa.list_(pa.float32()))}
         )
 
 
@@ -145,27 +145,36 @@ def train(labelled: DataFrame, training: Training = Training()) -> Model:
 
     At most ``per_language`` texts of each language and ``max_texts`` in all
     reach the driver, as n-gram counts; which ones depends on hashes of their
-    ids. Document frequencies cover all rows.
+    ids. Of rows that repeat an id, one may be taken. Document frequencies
+    cover all rows.
     """
-    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", F.col("lang").cast("string"))
+    hashed = F.xxhash64(F.lit(training.seed), "doc_id").alias("hash")
+    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(hashed, "text", F.col("lang").cast("string"))
     frequencies = labelled.select("text").mapInArrow(_document_frequencies, "feature int, texts long").groupBy("feature").agg(F.sum("texts").alias("texts"))
     idf = np.zeros(FEATURES)
     for row in frequencies.collect():
         idf[row["feature"]] = row["texts"]
     idf = np.log((1 + labelled.count()) / (1 + idf)) + 1
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
-    ids = labelled.select("doc_id", "lang", F.xxhash64(F.lit(training.seed), "doc_id").alias("hash")).withColumn("place", place)
-    ids = ids.filter(F.col("place") <= training.per_language).orderBy("place", "hash", "lang").limit(training.max_texts)
-    sample = labelled.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text", "lang")
-    rows = sample.mapInArrow(_counts, "lang string, features array<int>, shares array<float>").collect()
-    languages = tuple(sorted({r["lang"] for r in rows}))
+    # Hashes are spread evenly, so the lowest of a large language can be told without sorting it.
+    large = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("ids")).filter(F.col("ids") > 2 * training.per_language).collect()
+    low = F.lit(True)
+    for row in large:
+        below = int(2**64 * 2 * training.per_language / row["ids"]) - 2**63
+        low = F.when(F.col("lang") == row["lang"], F.col("hash") < below).otherwise(low)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = labelled.select("lang", "hash").filter(low).distinct().withColumn("place", place).filter(F.col("place") <= training.per_language)
+    chosen = chosen.orderBy("place", "hash", "lang").limit(training.max_texts).select("lang", "hash")
+    sample = labelled.join(chosen, ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.max("text").alias("text"))
+    rows = sample.mapInArrow(_counts, "lang string, hash long, features array<int>, shares array<float>").toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
+    labels = rows["lang"].to_pylist()
+    languages = tuple(sorted(set(labels)))
     if not languages:
         return Model((), np.zeros((FEATURES, 0), np.float32), np.zeros(0), 1.0)
     examples = []
-    for r in sorted(rows, key=lambda r: (r["lang"], len(r["features"]), r["features"])):
-        at = np.array(r["features"], np.int64)
-        examples.append((languages.index(r["lang"]), at, np.array(r["shares"]) * idf[at]))
+    for lang, features, shares in zip(labels, rows["features"], rows["shares"], strict=True):
+        at = features.values.to_numpy().astype(np.int64)
+        examples.append((languages.index(lang), at, shares.values.to_numpy() * idf[at]))
     aside, used = examples[:: training.set_aside], [e for i, e in enumerate(examples) if i % training.set_aside]
     weights, bias = fit_weights(used or examples, len(languages), training)
     scores = np.array([(v[:, None] * weights[f]).sum(0) + bias for _, f, v in aside])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -64,15 +64,23 @@ def index_rules(rules: Sequence[PatternRule], counts: Mapping[str, int]) -> dict
     return dict(index)
 
 
-def host_rule(host: str, path: str, rules: Mapping[str, str]) -> str | None:
-    """The longest rule for this host or a parent domain whose path the URL's path starts with."""
-    fits, labels = [], host.split(".")
-    domains = {".".join(labels[i:]) for i in range(len(labels))}
-    for rule in rules:
-        domain, slash, prefix = rule.partition("/")
-        if domain in domains and path.startswith(slash + prefix):
-            fits.append(rule)
-    return max(fits, key=len, default=None)
+def index_hosts(rules: Iterable[str]) -> dict[str, list[str]]:
+    """Host rules by their domain, the longest first."""
+    index = defaultdict(list)
+    for rule in sorted(rules, key=len, reverse=True):
+        index[rule.partition("/")[0]].append(rule)
+    return dict(index)
+
+
+def host_rule(host: str, path: str, index: Mapping[str, Sequence[str]]) -> str | None:
+    """The longest rule for this host or a parent domain whose path the URL's path starts with.
+
+    Only rules of the host's own domains are looked at; of equally long ones, the narrower domain's wins.
+    """
+    labels = host.split(".")
+    domains = (".".join(labels[i:]) for i in range(len(labels)))
+    fits = (next((r for r in index.get(d, ()) if path.startswith(r[len(d) :])), None) for d in domains)
+    return max(filter(None, fits), key=len, default=None)
 
 
 def judge_urls(pages: DataFrame, host_rules: Mapping[str, str] = HOST_RULES, pattern_rules: Sequence[PatternRule] = PATTERN_RULES) -> DataFrame:
@@ -90,14 +98,14 @@ def judge_urls(pages: DataFrame, host_rules: Mapping[str, str] = HOST_RULES, pat
     # At most one row for each token of a rule.
     seen = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(url), F.lit(f"({_TOKEN})")))).alias("token"))
     counts = {r["token"]: r["count"] for r in seen.filter(F.col("token").isin(tokens)).groupBy("token").count().collect()}
-    index = index_rules(pattern_rules, counts)
+    index, hosts_index = index_rules(pattern_rules, counts), index_hosts(host_rules)
 
     @F.pandas_udf(VERDICT)
     def judge(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         compiled, token = [re.compile(r.pattern) for r in pattern_rules], re.compile(_TOKEN)
         out = []
         for u, h, p in zip(urls, hosts, paths, strict=True):
-            if rule := host_rule(h, p, host_rules):
+            if rule := host_rule(h, p, hosts_index):
                 out.append((rule, host_rules[rule], None))
                 continue
             lower = (u or "").lower()

@@ -123,3 +123,12 @@ def test_a_text_taken_twice_gets_two_segmentations(spark, model):
     first, second, again = (r["pieces"] for r in pieces.encode(docs, model, 0.2, copy=F.col("place")).collect())
     assert first != second == again
     assert {r["text"] for r in pieces.decode(pieces.encode(docs, model, 0.2, copy=F.col("place")), model).collect()} == {text}
+
+
+def test_training_sample_is_bounded_by_language_and_id(spark, monkeypatch):
+    rows = [(i // 3, f"aa bb {i}", "x") for i in range(3000)] + [(i, f"cc dd {i}", "y") for i in range(30)] + [(7, "cc", "y")] * 500
+    seen = []
+    monkeypatch.setattr(language, "fit_weights", lambda examples, n, training: seen.extend(examples) or (np.zeros((language.FEATURES, n)), np.zeros(n)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    language.train(docs, language.Training(per_language=40, set_aside=10**6))
+    assert sorted(label for label, _, _ in seen) == [0] * 39 + [1] * 30
