@@ -46,6 +46,16 @@ def test_filters_equal_running_all_of_them(spark):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_equal_names_are_looked_up_once(spark):
+    resources = spark.range(3000).selectExpr("concat('r', id) resource_id", "'me' owner", "concat('web-', id % 3) name", "if(id % 2 = 0, 'Public', null) tag_type")
+    filters = spark.createDataFrame([("me", "web-*", None), ("me", "*-1", "Public"), ("me", "w*b-*2", None)], "owner string, name_pattern string, tag_type string")
+    found = filter_index.matches(resources, filters)
+    assert {r.name_pattern: r["count"] for r in found.groupBy("name_pattern").count().collect()} == {"web-*": 3000, "*-1": 500, "w*b-*2": 1000}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    exploded = plan[plan.index("Generate explode"):]
+    assert "resource_id" not in exploded.split("\n")[0] and "Aggregate [owner" in exploded
+
+
 def test_quantiles_of_merged_sketches(spark, tmp_path):
     rnd, start, store = random.Random(3), datetime(2026, 3, 1), f"{tmp_path}/minutes"
     rows = [(s, start + timedelta(seconds=rnd.randrange(3 * 86400)), rnd.choice([None, float("nan"), *[round(rnd.gauss(50, 20), 1)] * 20]), i % 3) for i in range(9000) for s in ("a" if i % 10 else "b",)]
