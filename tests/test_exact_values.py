@@ -2,6 +2,7 @@
 
 import tempfile
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,13 @@ def test_folder_values_like_the_null_marker_come_back(spark):
     write_csv(df, path, partition_by=["industry"])
     back = read_csv(spark, path, df.schema, partition_by=["industry"])
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_short_prices_and_odd_bodies_are_judged_like_all_others(spark):
+    """Prices at the edge of what is plainly exact, and bodies without all fields; all are made up."""
+    item = '{"name": "n", "category": "c", "price": "%s"}'
+    cases = {item % p: (Decimal(v), None) for p, v in (("99999999999999.9999", "99999999999999.9999"), ("-0.5", "-0.5"), ("0007", "7"), ("1.50000", "1.5"), ("+2", "2"))}
+    cases |= {item % p: (None, "bad_number") for p in ("100000000000000", "0.00001", "-")}
+    cases |= {"{}": (None, "missing_field"), "[]": (None, "bad_json"), "1": (None, "bad_json"), "null": (None, "bad_json")}
+    got = with_body_checks(spark.createDataFrame([(b,) for b in cases], "body string"))
+    assert {r.body: (r.body_price, r.body_error) for r in got.collect()} == cases
